@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .functions import calendar as cal
 from .operators import clean, features, insights, profile, reports, sequence, trends
 from .plans import prepare
+from .plans import requests as requests_plan
 from .sources import tables
 
 ID = "Transaction_ID"
@@ -302,3 +303,42 @@ def revenue_shares(spark, data_dir):
     ls = lines(spark, data_dir)
     return insights.revenue_shares(reports.channel_distribution(ls), reports.payment_methods(ls),
                                    reports.return_reasons(ls))
+
+
+# -- dashboard requests -----------------------------------------------------------------
+
+def _requests(spark, data_dir):
+    return tables.read_report_requests(spark, data_dir)
+
+
+def validate_report_requests(spark, data_dir):
+    return requests_plan.validate_requests(_requests(spark, data_dir)).orderBy("request_id")
+
+
+def request_kpis(spark, data_dir):
+    return requests_plan.request_kpis(lines(spark, data_dir, RATING, DAYS), _requests(spark, data_dir))
+
+
+def request_category_report(spark, data_dir):
+    return requests_plan.request_category_report(lines(spark, data_dir), _requests(spark, data_dir))
+
+
+def request_channel_report(spark, data_dir):
+    return requests_plan.request_channel_report(lines(spark, data_dir, DAYS), _requests(spark, data_dir))
+
+
+def request_previous_window(spark, data_dir):
+    return requests_plan.request_previous_window(lines(spark, data_dir), _requests(spark, data_dir))
+
+
+def request_kpis_with_previous(spark, data_dir):
+    return requests_plan.request_kpis_with_previous(lines(spark, data_dir), _requests(spark, data_dir))
+
+
+def request_kpi_trends(spark, data_dir):
+    return requests_plan.request_kpi_trends(lines(spark, data_dir), _requests(spark, data_dir))
+
+
+def serve_report_requests(spark, data_dir):
+    return requests_plan.serve_report_requests(lines(spark, data_dir, AGE, DAYS, RATING),
+                                               _requests(spark, data_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..functions import text
 from ..functions.numeric import decimal_mean, money, pct, pct_change, ratio
 
-_ALL = Window.partitionBy()
+def _all() -> Window:
+    return Window.partitionBy()
 
 
 def annual_summary(df: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def share_of_total(df: DataFrame, keys, measure: str = "Sales_Amount") -> DataFr
     """Sum of ``measure`` per key and its share of the grand total, both rounded."""
     agg = df.groupBy(*keys).agg(F.sum(measure).alias("_v"))
     return agg.select(*keys, money("_v").alias("revenue"),
-                      pct(F.col("_v"), F.sum("_v").over(_ALL)).alias("share_pct"),
+                      pct(F.col("_v"), F.sum("_v").over(_all())).alias("share_pct"),
                       "_v").orderBy(F.col("_v").desc(), *keys).drop("_v")
 
 
@@ -58,7 +59,7 @@ def country_rollup(df: DataFrame) -> DataFrame:
     agg = df.rollup("Country", "Region").agg(F.sum("Sales_Amount").alias("_rev"),
                                               F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, "region").when(F.col("_gid") == 1, "country").otherwise("total")
-    total = F.max(F.when(F.col("_gid") == 3, F.col("_rev"))).over(_ALL)
+    total = F.max(F.when(F.col("_gid") == 3, F.col("_rev"))).over(_all())
     return agg.select(level.alias("level"), "Country", "Region",
                       money(F.coalesce(F.col("_rev"), F.lit(0))).alias("revenue"),
                       pct(F.coalesce(F.col("_rev"), F.lit(0)), total).alias("share_pct"),
@@ -77,7 +78,7 @@ def segment_share(df: DataFrame) -> DataFrame:
     total = df.agg(F.countDistinct("Customer_ID").alias("_all_customers"))
     return agg.crossJoin(F.broadcast(total)).select(
         "Customer_Segment", money("_rev").alias("revenue"),
-        pct(F.col("_rev"), F.sum("_rev").over(_ALL)).alias("revenue_share_pct"),
+        pct(F.col("_rev"), F.sum("_rev").over(_all())).alias("revenue_share_pct"),
         "customer_count", pct("customer_count", "_all_customers").alias("customer_share_pct"),
         "_rev").orderBy(F.col("_rev").desc(), "Customer_Segment").drop("_rev")
 
@@ -86,7 +87,7 @@ def age_cohort_share(df: DataFrame) -> DataFrame:
     agg = df.groupBy("Age_Group").agg(F.sum("Sales_Amount").alias("_rev"),
                                       F.countDistinct("Customer_ID").alias("customer_count"))
     return agg.select("Age_Group", money("_rev").alias("revenue"), "customer_count",
-                      pct(F.col("_rev"), F.sum("_rev").over(_ALL)).alias("share_pct")
+                      pct(F.col("_rev"), F.sum("_rev").over(_all())).alias("share_pct")
                       ).orderBy("Age_Group")
 
 
@@ -97,7 +98,7 @@ def order_economics(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum("Sales_Amount").alias("_rev"),
         F.grouping_id().alias("_gid"))
-    all_orders = F.max(F.when(F.col("_gid") == 1, F.col("orders_count"))).over(_ALL)
+    all_orders = F.max(F.when(F.col("_gid") == 1, F.col("orders_count"))).over(_all())
     rev = F.coalesce(F.col("_rev"), F.lit(0))
     return agg.select(
         F.when(F.col("_gid") == 0, "channel").otherwise("all").alias("level"),
@@ -111,7 +112,7 @@ def order_economics(df: DataFrame) -> DataFrame:
 def delivery_speed_share(df: DataFrame) -> DataFrame:
     agg = df.groupBy("Delivery_Speed_Category").agg(F.count(F.lit(1)).alias("lines"))
     return agg.select("Delivery_Speed_Category", "lines",
-                      pct(F.col("lines"), F.sum("lines").over(_ALL)).alias("share_pct")
+                      pct(F.col("lines"), F.sum("lines").over(_all())).alias("share_pct")
                       ).orderBy("Delivery_Speed_Category")
 
 

@@ -31,6 +31,14 @@ def _total_window(by) -> Window:
     return Window.partitionBy(*by) if by else Window.partitionBy()
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as equal to null (grouping keys may be null)."""
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def _margin(profit: Column, revenue: Column) -> Column:
     return pct(profit, revenue)
 
@@ -219,7 +227,7 @@ def payment_methods(df: DataFrame, by=()) -> DataFrame:
         F.sum("Sales_Amount").alias("_rev"),
     )
     totals = df.groupBy(*by).agg(F.countDistinct("Transaction_ID").alias("_all_tx"))
-    joined = agg.join(F.broadcast(totals), by) if by else agg.crossJoin(F.broadcast(totals))
+    joined = join_null_safe(agg, totals, by) if by else agg.crossJoin(F.broadcast(totals))
     return joined.select(
         *by, "Payment_Method", "transaction_count", money("_rev").alias("revenue"),
         pct("transaction_count", "_all_tx").alias("share_of_transactions_pct"),
@@ -320,6 +328,6 @@ def fulfillment_summary(df: DataFrame, by=()) -> DataFrame:
         fields = [c for c in part.columns if c not in by]
         empty = F.array().cast(
             f"array<struct<{','.join(f'{f}:{t}' for f, t in part.select(*fields).dtypes)}>>")
-        out = out.join(_bundle(part, by, name), by, "left").withColumn(
+        out = join_null_safe(out, _bundle(part, by, name), by, "left").withColumn(
             name, F.coalesce(F.col(name), empty))
     return out

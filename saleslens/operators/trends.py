@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import money, pct, pct_change
 
-_ALL = Window.partitionBy()
+def _all() -> Window:
+    return Window.partitionBy()
 
 _MEASURES = (("revenue", "revenue"), ("profit", "profit"),
              ("orders", "orders_count"), ("customers", "customers_count"))
@@ -26,7 +27,7 @@ def last_two_months(monthly: DataFrame, by=()) -> DataFrame:
     by = list(by)
     m = monthly.filter(F.col("Year_Month").isNotNull())
     m = m.withColumn("_rn", F.row_number().over(
-        (Window.partitionBy(*by) if by else _ALL).orderBy(F.col("Year_Month").desc())))
+        (Window.partitionBy(*by) if by else _all()).orderBy(F.col("Year_Month").desc())))
     aggs = [F.count(F.lit(1)).alias("_months"),
             F.max(F.when(F.col("_rn") == 1, F.col("Year_Month"))).alias("current_month"),
             F.max(F.when(F.col("_rn") == 2, F.col("Year_Month"))).alias("previous_month")]
@@ -111,8 +112,8 @@ def trailing_months(df: DataFrame, windows=(3, 6, 12)) -> DataFrame:
     """Month ranges of the last-n-months presets, counted over months with sales."""
     months = month_domain(df)
     ranked = months.withColumns({
-        "_rn": F.row_number().over(_ALL.orderBy(F.col("Year_Month").desc())),
-        "_all": F.count(F.lit(1)).over(_ALL)})
+        "_rn": F.row_number().over(_all().orderBy(F.col("Year_Month").desc())),
+        "_all": F.count(F.lit(1)).over(_all())})
     sizes = ranked.sparkSession.createDataFrame([(n,) for n in windows], "window_months int")
     picked = ranked.join(F.broadcast(sizes), F.col("_rn") <= F.col("window_months"))
     return picked.groupBy("window_months").agg(
