@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from .functions import calendar as cal
 from .operators import clean, features, insights, profile, reports, sequence, trends
-from .plans import prepare
+from .plans import merge, prepare
 from .plans import requests as requests_plan
-from .sources import tables
+from .sources import csv_drops, tables
 
 ID = "Transaction_ID"
 AGE, DAYS, RATING, STOCK = clean.MEDIAN_COLUMNS
@@ -342,3 +342,29 @@ def request_kpi_trends(spark, data_dir):
 def serve_report_requests(spark, data_dir):
     return requests_plan.serve_report_requests(lines(spark, data_dir, AGE, DAYS, RATING),
                                                _requests(spark, data_dir))
+
+
+# -- file drops --------------------------------------------------------------------------
+
+def _classified(spark, data_dir):
+    return csv_drops.classify(tables.read_order_files(spark, data_dir))
+
+
+def ingest_order_files(spark, data_dir):
+    return csv_drops.loaded_lines(_classified(spark, data_dir))
+
+
+def quarantine_order_files(spark, data_dir):
+    return csv_drops.quarantine(_classified(spark, data_dir))
+
+
+def upsert_order_files(spark, data_dir):
+    return merge.upsert(raw_lines(spark, data_dir), ingest_order_files(spark, data_dir))
+
+
+def correction_audit(spark, data_dir):
+    return merge.correction_audit(raw_lines(spark, data_dir), ingest_order_files(spark, data_dir))
+
+
+def late_arrival_profile(spark, data_dir):
+    return insights.late_arrival_profile(ingest_order_files(spark, data_dir))

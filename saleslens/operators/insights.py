@@ -271,3 +271,20 @@ def delivery_return_link(df: DataFrame) -> DataFrame:
     return agg.select("Delivery_Speed_Category", "Shipping_Method", "lines", "returned_lines",
                       pct("returned_lines", "lines").alias("return_rate_pct"),
                       "late_delivery_returns").orderBy("Delivery_Speed_Category", "Shipping_Method")
+
+
+def late_arrival_profile(loaded: DataFrame) -> DataFrame:
+    """Lines per feed and lateness band (arrival date minus sale date), with the worst lateness.
+
+    ``loaded`` are parsed file lines; the feed is the ``feedNN`` prefix of
+    the file's last path segment.
+    """
+    feed = F.regexp_extract(F.col("file_name"), r"(?:^|/)(feed[0-9]{2})[^/]*$", 1)
+    late = F.datediff(F.to_date(F.col("received_at")), F.col("Order_Date"))
+    band = (F.when(late < 0, "early").when(late <= 1, "on_time")
+            .when(late <= 9, "late").when(late >= 10, "very_late"))
+    x = loaded.select(feed.alias("feed"), late.alias("_late"), band.alias("band"))
+    return (x.filter(F.col("band").isNotNull())
+            .groupBy("feed", "band").agg(F.count(F.lit(1)).alias("line_count"),
+                                         F.max("_late").cast("int").alias("max_lateness_days"))
+            .orderBy("feed", "band"))
