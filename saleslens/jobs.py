@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import calendar as cal
-from .operators import clean, features, insights, profile, reports, sequence, trends
+from .operators import approx, clean, features, insights, profile, reports, sequence, trends
 from .plans import merge, prepare
 from .plans import requests as requests_plan
 from .sources import csv_drops, tables
@@ -368,3 +368,17 @@ def correction_audit(spark, data_dir):
 
 def late_arrival_profile(spark, data_dir):
     return insights.late_arrival_profile(ingest_order_files(spark, data_dir))
+
+
+# -- approximate aggregates -------------------------------------------------------------
+
+def approx_monthly_customers(spark, data_dir):
+    return approx.approx_monthly_customers(dedup_lines(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark, data_dir):
+    return approx.approx_order_value_quantiles(dedup_lines(spark, data_dir))
+
+
+def approx_top_products(spark, data_dir):
+    return approx.approx_top_products(dedup_lines(spark, data_dir))
