@@ -9,14 +9,17 @@ never planned.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import calendar as cal
-from .operators import approx, clean, features, insights, profile, reports, sequence, trends
-from .plans import merge, prepare
+from .operators import approx, clean, features, insights, model, profile, reports, sequence, trends
+from .plans import export, file_load, merge, prepare, refresh
 from .plans import requests as requests_plan
-from .sources import csv_drops, tables
+from .session import checkpoint_dir
+from .sources import csv_drops, report_store, tables
 
 ID = "Transaction_ID"
 AGE, DAYS, RATING, STOCK = clean.MEDIAN_COLUMNS
@@ -382,3 +385,57 @@ def approx_order_value_quantiles(spark, data_dir):
 
 def approx_top_products(spark, data_dir):
     return approx.approx_top_products(dedup_lines(spark, data_dir))
+
+
+# -- loading, refresh, export and scoring ------------------------------------------------
+
+def _work_dir(spark, name: str) -> str:
+    """A fresh folder for a job's tables under the session's checkpoint folder."""
+    import uuid
+    return os.path.join(checkpoint_dir(spark), "saleslens", f"{name}-{uuid.uuid4().hex}")
+
+
+def restartable_file_load(spark, data_dir):
+    work = _work_dir(spark, "file-load")
+    order_files = tables.read_order_files(spark, data_dir)
+    file_load.load_files(spark, order_files, work, files_per_commit=500)
+    return file_load.load_report(spark, work)
+
+
+def incremental_clean_refresh(spark, data_dir, increments: int = 4):
+    """Build the clean table from the sales lines, then merge the drops in arrival order.
+
+    The drops are merged in ``increments`` slices of the arrival sequence;
+    each refresh rebuilds only the customer buckets it touches.
+    """
+    work = _work_dir(spark, "refresh")
+    refresher = refresh.CleanTableRefresher(spark, work)
+    refresher.build(raw_lines(spark, data_dir))
+    order_files = tables.read_order_files(spark, data_dir)
+    inventory = file_load.file_inventory(order_files)
+    total = inventory.count()
+    size = max(1, -(-total // increments))
+    for i in range(increments):
+        files = inventory.filter((F.col("load_seq") > i * size) & (F.col("load_seq") <= (i + 1) * size))
+        drops = order_files.join(files.select("file_name"), "file_name", "left_semi")
+        refresher.refresh(csv_drops.ingest(drops))
+    return refresher.clean().drop("_bucket")
+
+
+def export_dashboard_reports(spark, data_dir):
+    out = _work_dir(spark, "dashboard")
+    return export.export_dashboard(spark, lines(spark, data_dir, AGE, DAYS, RATING), out)
+
+
+def load_stored_report(spark, data_dir, name: str = "category_performance"):
+    """Export the dashboard datasets, then read one back by name with its declared schema."""
+    out = _work_dir(spark, "dashboard")
+    ls = lines(spark, data_dir, AGE, DAYS, RATING)
+    export.export_dashboard(spark, ls, out)
+    return report_store.read_report(spark, out, name, export.report_schema(spark, ls, name))
+
+
+def return_risk_model(spark, data_dir):
+    frame = model.model_frame(lines(spark, data_dir, DAYS, RATING)).persist()
+    fitted = model.train(frame)
+    return model.score(fitted, frame)

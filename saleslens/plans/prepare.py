@@ -17,20 +17,22 @@ from ..sources import tables
 
 
 def clean_lines(raw: DataFrame, median_cols=clean.MEDIAN_COLUMNS,
-                with_sequence: bool = False) -> DataFrame:
+                with_sequence: bool = False, medians: DataFrame | None = None) -> DataFrame:
     """Deduplicated, filled, standardised lines with all derived columns.
 
     ``median_cols`` limits the median fill to the columns a caller needs;
     the median aggregate is one row and is broadcast.  With
     ``with_sequence`` the deduplication is partitioned by customer, day and
-    time so the purchase numbering reuses that shuffle.
+    time so the purchase numbering reuses that shuffle.  ``medians`` (one
+    row) replaces the medians computed from ``raw``, for example when only
+    part of a table is rebuilt.
     """
     if with_sequence:
         lines = sequence.deduplicate_by_customer_time(raw)
     else:
         lines = clean.drop_duplicate_rows(raw)
     lines = clean.fill_constants(lines)
-    lines = clean.fill_medians(lines, median_cols)
+    lines = clean.fill_medians(lines, median_cols, medians)
     lines = clean.title_case_labels(lines)
     lines = clean.standardize_gender(lines)
     lines = clean.standardize_region(lines)
