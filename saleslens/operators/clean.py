@@ -31,12 +31,22 @@ MEDIAN_COLUMNS = ("Customer_Age", "Delivery_Days", "Customer_Rating", "Inventory
 TITLE_CASE_COLUMNS = ("City", "Product_Category", "Order_Status")
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+# Keys that spread sales lines evenly, even when one customer is very large.
+SPREAD_KEYS = ("Customer_ID", "Order_Date", "Order_Time")
+
+
+def drop_duplicate_rows(df: DataFrame, spread_keys=SPREAD_KEYS) -> DataFrame:
     """Keep one row per group of rows equal in every column (null equals null).
 
-    One hash shuffle on all columns; map-side partial aggregation already
-    collapses repeats that sit in the same input split.
+    Exact repeats agree on every column, so they agree on the spread keys:
+    the lines are hash-partitioned on (customer, day, time) and deduplicated
+    inside each partition, one shuffle without a map-side hash of all 36
+    columns.  A customer holding a large share of the lines is spread over
+    its days and times, so no task receives it whole.
     """
+    keys = [k for k in spread_keys if k in df.columns]
+    if keys:
+        df = df.repartition(*keys)
     return df.dropDuplicates()
 
 

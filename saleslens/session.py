@@ -13,9 +13,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "saleslens") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "saleslens",
+                  driver_memory: str = "16g") -> SparkSession:
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)
+            .config("spark.driver.memory", driver_memory)
             .config("spark.ui.enabled", "false")
+            .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
