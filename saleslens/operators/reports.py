@@ -2,8 +2,11 @@
 
 Every report takes the clean line table (see ``plans.prepare``) and an
 optional ``by`` list of extra grouping keys.  With ``by`` empty a report is
-the plain dashboard table; with ``by=["view_id"]`` the same code computes
-one table per filtered view in a single job (see ``plans.requests``).
+the plain dashboard table; with ``by=["Order_Year"]`` the same code yields
+one table per year.  Each report is a :class:`~.measures.ReportSpec`: the
+raw sums, counts and distinct counts it needs plus a finishing step, so the
+request server can compute it for many filtered views at once from
+pre-aggregated cells (``plans.views``).
 
 Sums stay exact decimals until the last step; distinct counts are exact.
 Distinct counts never add up across groups (an order can span months,
@@ -16,11 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import decimal_mean, money, pct, ratio
+from ..functions.numeric import money, pct, ratio
+from .measures import ReportSpec, count_of, distinct, lines, total
 
 
-def _keys(by, *cols):
-    return [*by, *cols]
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as equal to null (grouping keys may be null)."""
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def _desc_then_keys(measure: str, keys):
@@ -31,38 +39,31 @@ def _total_window(by) -> Window:
     return Window.partitionBy(*by) if by else Window.partitionBy()
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null as equal to null (grouping keys may be null)."""
-    keys = list(keys)
-    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
-    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
-
-
 def _margin(profit: Column, revenue: Column) -> Column:
     return pct(profit, revenue)
 
 
-def kpi_summary(df: DataFrame, by=()) -> DataFrame:
-    """Headline figures; one row per ``by`` group (one row of zeros for no lines)."""
-    by = list(by)
-    agg = df.groupBy(*by).agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.sum("Cost_Amount").alias("_cost"),
-        F.countDistinct("Order_ID").alias("total_orders"),
-        F.countDistinct("Transaction_ID").alias("total_transactions"),
-        F.countDistinct("Customer_ID").alias("total_customers"),
-        F.sum("Quantity").alias("_units"),
-        F.sum(F.col("Customer_Rating").cast("decimal(28,4)")).alias("_rating_sum"),
-        F.count("Customer_Rating").alias("_rating_n"),
-        F.sum("Delivery_Days").alias("_days_sum"),
-        F.count("Delivery_Days").alias("_days_n"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("Is_Returned").alias("_returned"),
-        F.sum("Has_Discount").alias("_discounted"),
-        F.sum("Is_Profitable").alias("_profitable"),
-    )
+REV = total("_rev", "Sales_Amount")
+PROF = total("_prof", "Profit")
+UNITS = total("_units", "Quantity", "long")
+RATING_SUM = total("_rating_sum", "Customer_Rating", "decimal(28,4)")
+RATING_N = count_of("_rating_n", "Customer_Rating")
+DAYS_SUM = total("_days_sum", "Delivery_Days", "long")
+DAYS_N = count_of("_days_n", "Delivery_Days")
+LINES = lines("_lines")
+RETURNED = lines("_returned", lambda: F.col("Is_Returned") == 1)
+ORDERS = distinct("_orders", "Order_ID")
+CUSTOMERS = distinct("_customers", "Customer_ID")
+TRANSACTIONS = distinct("_transactions", "Transaction_ID")
+
+
+def _units() -> Column:
+    return F.coalesce(F.col("_units"), F.lit(0)).cast("long")
+
+
+# -- KPI summary ------------------------------------------------------------------------
+
+def _finish_kpis(agg: DataFrame, by) -> DataFrame:
     rev = F.coalesce(F.col("_rev"), F.lit(0))
     prof = F.coalesce(F.col("_prof"), F.lit(0))
     return agg.select(
@@ -70,264 +71,322 @@ def kpi_summary(df: DataFrame, by=()) -> DataFrame:
         money(rev).alias("total_revenue"),
         money(prof).alias("total_profit"),
         money(F.coalesce(F.col("_cost"), F.lit(0))).alias("total_cost"),
-        "total_orders", "total_transactions", "total_customers",
-        F.coalesce(F.col("_units"), F.lit(0)).cast("long").alias("total_units_sold"),
+        F.col("_orders").cast("long").alias("total_orders"),
+        F.col("_transactions").cast("long").alias("total_transactions"),
+        F.col("_customers").cast("long").alias("total_customers"),
+        _units().alias("total_units_sold"),
         ratio("_rating_sum", "_rating_n").alias("average_rating"),
         ratio("_days_sum", "_days_n").alias("average_delivery_days"),
         pct("_returned", "_lines").alias("return_rate_pct"),
         pct("_discounted", "_lines").alias("discount_frequency_pct"),
         pct("_profitable", "_lines").alias("profitable_orders_pct"),
         _margin(prof, rev).alias("overall_profit_margin_pct"),
-        ratio(rev, "total_orders").alias("average_order_value"),
-        ratio(rev, "total_customers").alias("average_customer_spend"),
+        ratio(rev, "_orders").alias("average_order_value"),
+        ratio(rev, "_customers").alias("average_customer_spend"),
     )
 
 
-def monthly_trend(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    keys = ["Order_Year", "Order_Month", "Year_Month"]
-    agg = df.groupBy(*by, *keys).agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.countDistinct("Order_ID").alias("orders_count"),
-        F.countDistinct("Customer_ID").alias("customers_count"),
-        F.sum("Quantity").cast("long").alias("units_sold"),
-        decimal_mean("Customer_Rating").alias("avg_rating"),
-    )
+KPI_SUMMARY = ReportSpec(
+    keys=(),
+    measures=(REV, PROF, total("_cost", "Cost_Amount"), ORDERS, TRANSACTIONS, CUSTOMERS, UNITS,
+              RATING_SUM, RATING_N, DAYS_SUM, DAYS_N, LINES, RETURNED,
+              lines("_discounted", lambda: F.col("Has_Discount") == 1),
+              lines("_profitable", lambda: F.col("Is_Profitable") == 1)),
+    finish=_finish_kpis)
+
+
+def kpi_summary(df: DataFrame, by=()) -> DataFrame:
+    """Headline figures; one row per ``by`` group (one row of zeros for no lines)."""
+    return KPI_SUMMARY.run(df, by)
+
+
+# -- monthly trend ------------------------------------------------------------------------
+
+MONTH_KEYS = ("Order_Year", "Order_Month", "Year_Month")
+
+
+def _finish_monthly(agg: DataFrame, by) -> DataFrame:
     return agg.select(
-        *by, *keys,
+        *by, *MONTH_KEYS,
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
-        "orders_count", "customers_count", "units_sold", "avg_rating",
+        F.col("_orders").cast("long").alias("orders_count"),
+        F.col("_customers").cast("long").alias("customers_count"),
+        _units().alias("units_sold"),
+        ratio("_rating_sum", "_rating_n", zero=None).alias("avg_rating"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
-    ).orderBy(*[F.col(k).asc_nulls_first() for k in by + ["Order_Year", "Order_Month"]])
+    ).orderBy(*[F.col(k).asc_nulls_first() for k in list(by) + ["Order_Year", "Order_Month"]])
 
 
-def category_performance(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    agg = df.groupBy(*by, "Product_Category").agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.sum("Quantity").cast("long").alias("units_sold"),
-        F.countDistinct("Order_ID").alias("orders_count"),
-        F.sum("Is_Returned").alias("_returned"),
-        F.count(F.lit(1)).alias("_lines"),
-    )
+MONTHLY_TREND = ReportSpec(MONTH_KEYS, (REV, PROF, ORDERS, CUSTOMERS, UNITS, RATING_SUM, RATING_N),
+                           _finish_monthly)
+
+
+def monthly_trend(df: DataFrame, by=()) -> DataFrame:
+    return MONTHLY_TREND.run(df, by)
+
+
+# -- categories ------------------------------------------------------------------------------
+
+def _finish_categories(agg: DataFrame, by) -> DataFrame:
     return agg.select(
         *by, "Product_Category",
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
-        "units_sold", "orders_count",
+        _units().alias("units_sold"), F.col("_orders").cast("long").alias("orders_count"),
         pct("_returned", "_lines").alias("return_rate_pct"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
         F.col("_rev"),
     ).orderBy(*by, *_desc_then_keys("_rev", ["Product_Category"])).drop("_rev")
 
 
-def subcategory_performance(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    keys = ["Product_Category", "Product_Subcategory"]
-    agg = df.groupBy(*by, *keys).agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.sum("Quantity").cast("long").alias("units_sold"),
-        decimal_mean("Unit_Price").alias("avg_unit_price"),
-    )
+CATEGORY_PERFORMANCE = ReportSpec(("Product_Category",), (REV, PROF, UNITS, ORDERS, RETURNED, LINES),
+                                  _finish_categories)
+
+
+def category_performance(df: DataFrame, by=()) -> DataFrame:
+    return CATEGORY_PERFORMANCE.run(df, by)
+
+
+def _finish_subcategories(agg: DataFrame, by) -> DataFrame:
     return agg.select(
-        *by, *keys,
+        *by, "Product_Category", "Product_Subcategory",
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
-        "units_sold", "avg_unit_price",
+        _units().alias("units_sold"),
+        ratio("_price_sum", "_price_n", zero=None).alias("avg_unit_price"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
         F.col("_rev"),
     ).orderBy(*by, F.col("Product_Category").asc_nulls_last(), F.col("_rev").desc(),
               F.col("Product_Subcategory").asc_nulls_last()).drop("_rev")
 
 
-def regional_performance(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    keys = ["Country", "Region"]
-    agg = df.groupBy(*by, *keys).agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.countDistinct("Order_ID").alias("orders_count"),
-        F.countDistinct("Customer_ID").alias("customers_count"),
-    )
+SUBCATEGORY_PERFORMANCE = ReportSpec(
+    ("Product_Category", "Product_Subcategory"),
+    (REV, PROF, UNITS, total("_price_sum", "Unit_Price"), count_of("_price_n", "Unit_Price")),
+    _finish_subcategories)
+
+
+def subcategory_performance(df: DataFrame, by=()) -> DataFrame:
+    return SUBCATEGORY_PERFORMANCE.run(df, by)
+
+
+# -- regions, channels, segments, demographics -------------------------------------------
+
+def _finish_regions(agg: DataFrame, by) -> DataFrame:
     return agg.select(
-        *by, *keys,
+        *by, "Country", "Region",
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
-        "orders_count", "customers_count",
+        F.col("_orders").cast("long").alias("orders_count"),
+        F.col("_customers").cast("long").alias("customers_count"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
-        ratio("_rev", "orders_count").alias("aov"),
+        ratio("_rev", "_orders").alias("aov"),
         F.col("_rev"),
     ).orderBy(*by, F.col("Country").asc_nulls_last(), F.col("_rev").desc(),
               F.col("Region").asc_nulls_last()).drop("_rev")
 
 
-def channel_distribution(df: DataFrame, by=()) -> DataFrame:
-    """Per channel; the revenue share is taken over the ``by`` group's lines.
+REGIONAL_PERFORMANCE = ReportSpec(("Country", "Region"), (REV, PROF, ORDERS, CUSTOMERS), _finish_regions)
 
-    The share's denominator is a window sum over the already grouped rows,
-    a handful per group, so it adds no shuffle of lines.
-    """
-    by = list(by)
-    agg = df.groupBy(*by, "Sales_Channel").agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.countDistinct("Order_ID").alias("orders_count"),
-        decimal_mean("Delivery_Days").alias("avg_delivery_days"),
-    )
-    total = F.sum("_rev").over(_total_window(by))
+
+def regional_performance(df: DataFrame, by=()) -> DataFrame:
+    return REGIONAL_PERFORMANCE.run(df, by)
+
+
+def _finish_channels(agg: DataFrame, by) -> DataFrame:
+    """The revenue share's denominator is a window sum over the few grouped rows of a group."""
+    share_total = F.sum("_rev").over(_total_window(by))
     return agg.select(
         *by, "Sales_Channel",
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
-        "orders_count", "avg_delivery_days",
+        F.col("_orders").cast("long").alias("orders_count"),
+        ratio("_days_sum", "_days_n", zero=None).alias("avg_delivery_days"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
-        pct(F.col("_rev"), total).alias("pct_of_total_revenue"),
+        pct(F.col("_rev"), share_total).alias("pct_of_total_revenue"),
         F.col("_rev"),
     ).orderBy(*by, *_desc_then_keys("_rev", ["Sales_Channel"])).drop("_rev")
 
 
-def customer_segments(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    agg = df.groupBy(*by, "Customer_Segment").agg(
-        F.countDistinct("Customer_ID").alias("customer_count"),
-        F.countDistinct("Order_ID").alias("orders_count"),
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-    )
+CHANNEL_DISTRIBUTION = ReportSpec(("Sales_Channel",), (REV, PROF, ORDERS, DAYS_SUM, DAYS_N),
+                                  _finish_channels)
+
+
+def channel_distribution(df: DataFrame, by=()) -> DataFrame:
+    """Per channel; the revenue share is taken over the ``by`` group's lines."""
+    return CHANNEL_DISTRIBUTION.run(df, by)
+
+
+def _finish_segments(agg: DataFrame, by) -> DataFrame:
     return agg.select(
-        *by, "Customer_Segment", "customer_count", "orders_count",
+        *by, "Customer_Segment",
+        F.col("_customers").cast("long").alias("customer_count"),
+        F.col("_orders").cast("long").alias("orders_count"),
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
-        ratio("_rev", "orders_count").alias("aov"),
+        ratio("_rev", "_orders").alias("aov"),
         F.col("_rev"),
     ).orderBy(*by, *_desc_then_keys("_rev", ["Customer_Segment"])).drop("_rev")
 
 
-def customer_demographics(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
+CUSTOMER_SEGMENTS = ReportSpec(("Customer_Segment",), (CUSTOMERS, ORDERS, REV, PROF), _finish_segments)
+
+
+def customer_segments(df: DataFrame, by=()) -> DataFrame:
+    return CUSTOMER_SEGMENTS.run(df, by)
+
+
+def _finish_demographics(agg: DataFrame, by) -> DataFrame:
     keys = ["Age_Group", "Customer_Gender"]
-    agg = df.groupBy(*by, *keys).agg(
-        F.countDistinct("Customer_ID").alias("customer_count"),
-        F.sum("Sales_Amount").alias("_rev"),
-        decimal_mean("Customer_Rating").alias("avg_rating"),
-    )
     return agg.select(
-        *by, *keys, "customer_count", money("_rev").alias("revenue"), "avg_rating",
+        *by, *keys, F.col("_customers").cast("long").alias("customer_count"),
+        money("_rev").alias("revenue"),
+        ratio("_rating_sum", "_rating_n", zero=None).alias("avg_rating"),
     ).orderBy(*by, *[F.col(k).asc_nulls_last() for k in keys])
 
 
+CUSTOMER_DEMOGRAPHICS = ReportSpec(("Age_Group", "Customer_Gender"),
+                                   (CUSTOMERS, REV, RATING_SUM, RATING_N), _finish_demographics)
+
+
+def customer_demographics(df: DataFrame, by=()) -> DataFrame:
+    return CUSTOMER_DEMOGRAPHICS.run(df, by)
+
+
+# -- payments and products --------------------------------------------------------------------
+
+def _finish_payments(agg: DataFrame, by) -> DataFrame:
+    return agg.select(
+        *by, "Payment_Method", F.col("_transactions").cast("long").alias("transaction_count"),
+        money("_rev").alias("revenue"),
+        pct("_transactions", "_all_transactions").alias("share_of_transactions_pct"),
+        F.col("_rev"),
+    ).orderBy(*by, *_desc_then_keys("_rev", ["Payment_Method"])).drop("_rev")
+
+
+PAYMENT_METHODS = ReportSpec(("Payment_Method",), (TRANSACTIONS, REV), _finish_payments,
+                             totals=(distinct("_all_transactions", "Transaction_ID"),))
+
+
 def payment_methods(df: DataFrame, by=()) -> DataFrame:
-    """Per payment label; the share divides by the distinct IDs of all lines.
+    """Per payment label; the share divides by the distinct IDs of all the group's lines.
 
     An ID could carry two labels, so the denominator is its own distinct
-    count (a one-row-per-group aggregate joined back), not a sum of counts.
+    count (one row per group, joined back), not a sum of counts.
     """
-    by = list(by)
-    agg = df.groupBy(*by, "Payment_Method").agg(
-        F.countDistinct("Transaction_ID").alias("transaction_count"),
-        F.sum("Sales_Amount").alias("_rev"),
-    )
-    totals = df.groupBy(*by).agg(F.countDistinct("Transaction_ID").alias("_all_tx"))
-    joined = join_null_safe(agg, totals, by) if by else agg.crossJoin(F.broadcast(totals))
-    return joined.select(
-        *by, "Payment_Method", "transaction_count", money("_rev").alias("revenue"),
-        pct("transaction_count", "_all_tx").alias("share_of_transactions_pct"),
-        F.col("_rev"),
-    ).orderBy(*by, *_desc_then_keys("_rev", ["Payment_Method"])).drop("_rev")
+    return PAYMENT_METHODS.run(df, by)
 
 
-def top_products(df: DataFrame, n: int = 10, by=()) -> DataFrame:
-    """The ``n`` products with the highest exact revenue (ties by the keys, nulls last).
+PRODUCT_KEYS = ("Product_ID", "Product_Name", "Product_Category")
+
+
+def _finish_products(agg: DataFrame, by, n: int = 10) -> DataFrame:
+    """Top ``n`` groups by exact revenue; without ``by`` this plans as a top-k.
 
-    Without ``by`` this plans as a top-k (``TakeOrderedAndProject``): each
-    task keeps its best ``n`` rows, so nothing is fully sorted.
+    The output columns are computed first so that the limit sits directly on
+    the sort, which Spark plans as ``TakeOrderedAndProject``: each task keeps
+    its best ``n`` rows and nothing is fully sorted.  With ``by`` a rank
+    window runs over the grouped rows.
     """
-    by = list(by)
-    keys = ["Product_ID", "Product_Name", "Product_Category"]
-    agg = df.groupBy(*by, *keys).agg(
-        F.sum("Sales_Amount").alias("_rev"),
-        F.sum("Profit").alias("_prof"),
-        F.sum("Quantity").cast("long").alias("units_sold"),
-        decimal_mean("Customer_Rating").alias("avg_rating"),
-    )
-    order = _desc_then_keys("_rev", keys)
-    if by:
-        agg = agg.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        agg = agg.filter(F.col("_rank") <= n).orderBy(*by, "_rank").drop("_rank")
-    else:
-        agg = agg.orderBy(*order).limit(n)
-    return agg.select(
-        *by, *keys,
+    order = _desc_then_keys("_rev", PRODUCT_KEYS)
+    out = agg.select(
+        *by, *PRODUCT_KEYS,
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
-        "units_sold", "avg_rating",
+        _units().alias("units_sold"),
+        ratio("_rating_sum", "_rating_n", zero=None).alias("avg_rating"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
+        F.col("_rev"),
     )
+    if by:
+        out = out.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return out.filter(F.col("_rank") <= n).orderBy(*by, "_rank").drop("_rank", "_rev")
+    return out.orderBy(*order).limit(n).drop("_rev")
 
 
-def return_reasons(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    agg = df.filter(F.col("Is_Returned") == 1).groupBy(*by, "Return_Reason").agg(
-        F.count(F.lit(1)).alias("return_count"),
-        F.sum("Sales_Amount").alias("_value"),
-    )
+TOP_PRODUCTS = ReportSpec(PRODUCT_KEYS, (REV, PROF, UNITS, RATING_SUM, RATING_N), _finish_products)
+
+
+def top_products(df: DataFrame, n: int = 10, by=()) -> DataFrame:
+    """The ``n`` products with the highest exact revenue (ties by the keys, nulls last)."""
+    spec = TOP_PRODUCTS if n == 10 else ReportSpec(
+        PRODUCT_KEYS, TOP_PRODUCTS.measures, lambda agg, b: _finish_products(agg, b, n))
+    return spec.run(df, by)
+
+
+# -- fulfillment ------------------------------------------------------------------------------------
+
+def _finish_returns(agg: DataFrame, by) -> DataFrame:
     return agg.select(
-        *by, "Return_Reason", "return_count", money("_value").alias("returned_value"),
+        *by, "Return_Reason", F.col("_lines").cast("long").alias("return_count"),
+        money("_rev").alias("returned_value"),
     ).orderBy(*by, F.col("return_count").desc(), F.col("Return_Reason").asc_nulls_last())
 
 
+RETURN_REASONS = ReportSpec(("Return_Reason",), (LINES, REV), _finish_returns,
+                            row_filter=lambda: F.col("Is_Returned") == 1)
+
+
+def return_reasons(df: DataFrame, by=()) -> DataFrame:
+    return RETURN_REASONS.run(df, by)
+
+
+def _finish_speed(agg: DataFrame, by) -> DataFrame:
+    return agg.select(
+        *by, "Delivery_Speed_Category", F.col("_lines").cast("long").alias("count"),
+        ratio("_days_sum", "_days_n", zero=None).alias("avg_days"),
+    ).orderBy(*by, F.col("Delivery_Speed_Category").asc_nulls_first())
+
+
+DELIVERY_SPEED = ReportSpec(("Delivery_Speed_Category",), (LINES, DAYS_SUM, DAYS_N), _finish_speed)
+
+
 def delivery_speed(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    agg = df.groupBy(*by, "Delivery_Speed_Category").agg(
-        F.count(F.lit(1)).alias("count"),
-        decimal_mean("Delivery_Days").alias("avg_days"),
-    )
-    return agg.orderBy(*by, F.col("Delivery_Speed_Category").asc_nulls_first())
+    return DELIVERY_SPEED.run(df, by)
 
 
-def shipping_methods(df: DataFrame, by=()) -> DataFrame:
-    by = list(by)
-    agg = df.groupBy(*by, "Shipping_Method").agg(
-        F.count(F.lit(1)).alias("count"),
-        decimal_mean("Delivery_Days").alias("avg_days"),
-        F.sum("Sales_Amount").alias("_rev"),
-    )
-    return agg.select(*by, "Shipping_Method", "count", "avg_days",
-                      money("_rev").alias("revenue")
-                      ).orderBy(*by, F.col("Shipping_Method").asc_nulls_first())
+def _finish_shipping(agg: DataFrame, by) -> DataFrame:
+    return agg.select(
+        *by, "Shipping_Method", F.col("_lines").cast("long").alias("count"),
+        ratio("_days_sum", "_days_n", zero=None).alias("avg_days"),
+        money("_rev").alias("revenue"),
+    ).orderBy(*by, F.col("Shipping_Method").asc_nulls_first())
 
 
-def _bundle(part: DataFrame, by, name: str) -> DataFrame:
-    fields = [c for c in part.columns if c not in by]
-    grouped = part.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-    return grouped
+SHIPPING_METHODS = ReportSpec(("Shipping_Method",), (LINES, DAYS_SUM, DAYS_N, REV), _finish_shipping)
 
 
-def fulfillment_summary(df: DataFrame, by=()) -> DataFrame:
-    """One record of three sorted lists: return reasons, delivery speed, shipping methods.
+def shipping_methods(df: DataFrame, by=()) -> DataFrame:
+    return SHIPPING_METHODS.run(df, by)
+
 
-    Each part is already aggregated to a few rows per group, so collecting
-    it into a list is bounded by the number of labels, not by lines.  A part
-    without rows gives an empty list.
+def bundle_parts(parts, by) -> DataFrame:
+    """One record per ``by`` group holding each part's rows as a sorted list.
+
+    Each part is already aggregated to a few rows per group, so the lists
+    are bounded by the number of labels, not by lines.  A part without rows
+    gives an empty list.
     """
     by = list(by)
-    parts = [
-        (return_reasons(df, by), "return_reasons"),
-        (delivery_speed(df, by), "delivery_speed"),
-        (shipping_methods(df, by), "shipping_methods"),
-    ]
     if not by:
         out = None
         for part, name in parts:
-            fields = part.columns
-            one = part.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+            one = part.agg(F.sort_array(F.collect_list(F.struct(*part.columns))).alias(name))
             out = one if out is None else out.crossJoin(one)
         return out
-    groups = df.select(*by).distinct()
-    out = groups
+    groups = None
+    for part, _ in parts:
+        g = part.select(*by)
+        groups = g if groups is None else groups.unionByName(g)
+    out = groups.distinct()
     for part, name in parts:
         fields = [c for c in part.columns if c not in by]
         empty = F.array().cast(
             f"array<struct<{','.join(f'{f}:{t}' for f, t in part.select(*fields).dtypes)}>>")
-        out = join_null_safe(out, _bundle(part, by, name), by, "left").withColumn(
-            name, F.coalesce(F.col(name), empty))
+        lists = part.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+        out = join_null_safe(out, lists, by, "left").withColumn(name, F.coalesce(F.col(name), empty))
     return out
+
+
+FULFILLMENT_PARTS = (("return_reasons", RETURN_REASONS), ("delivery_speed", DELIVERY_SPEED),
+                     ("shipping_methods", SHIPPING_METHODS))
+
+
+def fulfillment_summary(df: DataFrame, by=()) -> DataFrame:
+    """One record of three sorted lists: return reasons, delivery speed, shipping methods."""
+    return bundle_parts([(spec.run(df, by), name) for name, spec in FULFILLMENT_PARTS], by)

@@ -108,3 +108,21 @@ def test_kpi_trends_basis_follows_window(spark):
     assert trends.keys() == prev.keys()
     for rid, p in prev.items():
         assert trends[rid].basis == ("previous_period" if p.prev_start else "last_month")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(rq._DATASET_REPORTS))
+def test_cell_based_views_equal_line_pairing(spark, folder, name):
+    """Per-view reports from cells equal the reports over the lines each view selects."""
+    d = data_dir(folder)
+    lines = jobs.lines(spark, d, AGE, DAYS, RATING)
+    spec, exempt = rq._DATASET_REPORTS[name]
+    rv = rq.request_views(rq.valid_requests(tables.read_report_requests(spark, d)), **exempt)
+    got = rows_of_spark(rq.dataset_for_views(lines, rv, name))
+    paired = rq.lines_in_views(lines, rv)
+    if spec is None:
+        want_df = reports.fulfillment_summary(paired, by=rq.VIEW_KEYS)
+    else:
+        want_df = spec.run(paired, rq.VIEW_KEYS)
+    want = rows_of_spark(want_df.select(*rq.dataset_for_views(lines, rv, name).columns))
+    assert same_rows(got, want)
