@@ -334,16 +334,30 @@ def request_previous_window(spark, data_dir):
     return requests_plan.request_previous_window(lines(spark, data_dir), _requests(spark, data_dir))
 
 
+def materialized_lines(spark, data_dir: str, *medians: str) -> DataFrame:
+    """Clean report lines written once to the checkpoint folder.
+
+    Jobs that read the lines in many branches (one per dataset or measure)
+    use this so that the deduplication and median fill run once; the
+    checkpoint also cuts the lineage, so a lost executor recomputes from
+    the written table, not from the raw scan.
+    """
+    checkpoint_dir(spark)
+    return lines(spark, data_dir, *medians).checkpoint(eager=True)
+
+
 def request_kpis_with_previous(spark, data_dir):
-    return requests_plan.request_kpis_with_previous(lines(spark, data_dir), _requests(spark, data_dir))
+    return requests_plan.request_kpis_with_previous(materialized_lines(spark, data_dir),
+                                                    _requests(spark, data_dir))
 
 
 def request_kpi_trends(spark, data_dir):
-    return requests_plan.request_kpi_trends(lines(spark, data_dir), _requests(spark, data_dir))
+    return requests_plan.request_kpi_trends(materialized_lines(spark, data_dir, RATING),
+                                            _requests(spark, data_dir))
 
 
 def serve_report_requests(spark, data_dir):
-    return requests_plan.serve_report_requests(lines(spark, data_dir, AGE, DAYS, RATING),
+    return requests_plan.serve_report_requests(materialized_lines(spark, data_dir, AGE, DAYS, RATING),
                                                _requests(spark, data_dir))
 
 
