@@ -6,7 +6,8 @@ share of all lines.  Here the lines are numbered hierarchically instead:
 
 * lines are hash-partitioned by (customer, day, time key), which also serves
   the deduplication, so the finest groups are small;
-* inside such a group ``row_number`` orders by ``Transaction_ID``;
+* inside such a group ``row_number`` orders by ``Transaction_ID`` (then
+  the other columns, so that copies of an ID are numbered deterministically);
 * the offset of a group is the count of the customer's lines in earlier
   groups, computed from narrow count tables: per (customer, day) a running
   sum over days, per (customer, day, time) a running sum within the day.
@@ -46,9 +47,11 @@ def customer_order_sequence(df: DataFrame, customer="Customer_ID", date="Order_D
     if _TK not in df.columns:
         df = deduplicate_by_customer_time(df, customer, date, time)
     fine = [customer, date, _TK]
-    local = df.withColumn(
-        "__local_rank",
-        F.row_number().over(Window.partitionBy(*fine).orderBy(F.col(tiebreak).asc_nulls_first())))
+    # Lines still tied share the ID; the remaining columns, in table order,
+    # make the numbering deterministic (it decides which copy is "first").
+    rest = [c for c in df.columns if c not in (customer, date, _TK, tiebreak)]
+    order = [F.col(c).asc_nulls_first() for c in [tiebreak, *rest]]
+    local = df.withColumn("__local_rank", F.row_number().over(Window.partitionBy(*fine).orderBy(*order)))
 
     counts = df.groupBy(*fine).agg(F.count(F.lit(1)).alias("__n"))
     day_counts = counts.groupBy(customer, date).agg(F.sum("__n").alias("__day_n"))
