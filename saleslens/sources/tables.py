@@ -48,3 +48,21 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored clean line table back."""
     return spark.read.parquet(path)
+
+
+# Columns the dashboard reports read; a report scan needs no other column.
+REPORT_COLUMNS = (
+    "Transaction_ID", "Order_ID", "Order_Date", "Order_Year", "Customer_ID", "Customer_Age",
+    "Customer_Gender", "Customer_Segment", "Country", "Region", "Sales_Channel", "Product_ID",
+    "Product_Name", "Product_Category", "Product_Subcategory", "Quantity", "Unit_Price",
+    "Discount_Percentage", "Sales_Amount", "Cost_Amount", "Profit", "Payment_Method",
+    "Shipping_Method", "Delivery_Days", "Return_Flag", "Return_Reason", "Customer_Rating",
+    "Is_Returned", "Has_Discount", "Is_Profitable", "Order_Month", "Age_Group",
+    "Delivery_Speed_Category", "Year_Month",
+)
+
+
+def read_report_columns(spark: SparkSession, path: str) -> DataFrame:
+    """A stored clean table with only the report columns (the Parquet scan reads no others)."""
+    df = spark.read.parquet(path)
+    return df.select(*[c for c in REPORT_COLUMNS if c in df.columns])
