@@ -49,10 +49,13 @@ def null_percentages(df: DataFrame, stage: str) -> DataFrame:
 def duplicate_count(df: DataFrame) -> DataFrame:
     """All rows, distinct rows and their difference, in one aggregation.
 
-    Rows are grouped on every column (map-side partial counts first), and
-    the per-group counts are summed: no second pass over the table.
+    Rows are spread on (customer, day, time), which repeats share, then
+    grouped on every column inside each partition, and the per-group counts
+    are summed: one shuffle and no second pass over the table.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    keys = [k for k in clean.SPREAD_KEYS if k in df.columns]
+    spread = df.repartition(*keys) if keys else df
+    groups = spread.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     out = groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("rows"),
                      F.count(F.lit(1)).alias("distinct_rows"))
     return out.select(F.col("rows").cast("long"), F.col("distinct_rows").cast("long"),

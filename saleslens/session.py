@@ -27,12 +27,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sales
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The session's checkpoint folder; on a bare local session, a fresh scratch folder."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Jobs write their tables and checkpoints there.  Only a local-mode
+    session without the setting gets a scratch folder of its own (tests,
+    single-machine runs); a cluster session must name a shared folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    path = fallback or tempfile.mkdtemp(prefix="saleslens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = fallback or tempfile.mkdtemp(prefix="saleslens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
