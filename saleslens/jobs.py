@@ -355,6 +355,11 @@ def demographic_matrix(spark, data_dir):
     return insights.demographic_matrix(reports.customer_demographics(lines(spark, data_dir, AGE)))
 
 
+def customer_cohort_retention(spark, data_dir):
+    """Share of each first-purchase month's customers buying again 1, 2, ... months later."""
+    return trends.customer_cohort_retention(lines(spark, data_dir))
+
+
 def filter_domains(spark, data_dir):
     """The months, categories and channels the dashboard filters offer."""
     return trends.filter_domains(lines(spark, data_dir))

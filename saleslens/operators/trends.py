@@ -120,3 +120,27 @@ def trailing_months(df: DataFrame, windows=(3, 6, 12)) -> DataFrame:
         F.min("Year_Month").alias("start_month"), F.max("Year_Month").alias("end_month"),
         F.count(F.lit(1)).cast("int").alias("month_count"),
         (F.count(F.lit(1)) == F.max("_all")).alias("full_range")).orderBy("window_months")
+
+
+def customer_cohort_retention(df: DataFrame) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again ``n`` months later.
+
+    A customer's cohort is the first month with a line; for every later
+    month offset the cohort's active customers are counted.  Work runs on
+    distinct (customer, month) pairs, at most one row per month even for a
+    customer holding a large share of the lines, and both sides of the join
+    are grouped by customer already.
+    """
+    from ..functions.calendar import month_index
+    months = (df.filter(F.col("Year_Month").isNotNull() & F.col("Customer_ID").isNotNull())
+              .select("Customer_ID", "Year_Month").distinct())
+    first = months.groupBy("Customer_ID").agg(F.min("Year_Month").alias("cohort_month"))
+    active = months.join(first, "Customer_ID")
+    offset = (month_index(F.col("Year_Month")) - month_index(F.col("cohort_month"))).cast("int")
+    counts = active.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_customers", size)
+            .withColumn("retention_pct", pct(F.col("active_customers"), F.col("cohort_customers")))
+            .orderBy("cohort_month", "months_since_first"))

@@ -82,3 +82,29 @@ def filtered_report(lines: DataFrame, name: str, flt: ReportFilter) -> DataFrame
         raise KeyError(f"unknown dataset {name!r}")
     pred = flt.predicate(use_category=name != "categories", use_channel=name != "channels")
     return _REPORTS[name](lines.filter(pred))
+
+
+def _as_request(lines: DataFrame, flt: ReportFilter, dataset: str = "kpis") -> DataFrame:
+    """A one-row request table carrying this filter, for the bulk request plans."""
+    return lines.sparkSession.createDataFrame(
+        [(0, None, dataset, flt.start, flt.end, flt.category, flt.channel)],
+        "request_id long, requested_at timestamp_ntz, dataset string, start_month string, "
+        "end_month string, category string, channel string")
+
+
+def previous_window(lines: DataFrame, flt: ReportFilter) -> DataFrame:
+    """One row: the equally long month range just before the filter's months, if any."""
+    from . import requests
+    return requests.request_previous_window(lines, _as_request(lines, flt)).drop("request_id")
+
+
+def kpis_with_previous(lines: DataFrame, flt: ReportFilter) -> DataFrame:
+    """One row: totals under the filter and over its previous window (same category and channel)."""
+    from . import requests
+    return requests.request_kpis_with_previous(lines, _as_request(lines, flt)).drop("request_id")
+
+
+def kpi_trends(lines: DataFrame, flt: ReportFilter) -> DataFrame:
+    """One row: change arrows against the previous window, or between the last two months."""
+    from . import requests
+    return requests.request_kpi_trends(lines, _as_request(lines, flt)).drop("request_id")

@@ -61,3 +61,18 @@ def test_filtered_report_pushes_year_bounds_and_matches_views(spark):
     from saleslens.operators import reports
     assert same_rows(rows_of_spark(df), rows_of_spark(reports.channel_distribution(direct)))
     assert clean.count() > 0
+
+
+def test_single_filter_period_comparison(spark):
+    d = data_dir("sf0.01")
+    lines = jobs.lines(spark, d)
+    flt = filters.ReportFilter(start="2024-04", end="2024-06", channel="Online")
+    w = filters.previous_window(lines, flt).first()
+    assert (w.prev_start, w.prev_end) == ("2024-01", "2024-03")
+    k = filters.kpis_with_previous(lines, flt).first()
+    prev = lines.filter((F.col("Year_Month") >= "2024-01") & (F.col("Year_Month") <= "2024-03")
+                        & (F.col("Sales_Channel") == "Online"))
+    from saleslens.operators import reports
+    direct = reports.kpi_summary(prev).first()
+    assert (k.prev_total_revenue, k.prev_total_orders) == (direct.total_revenue, direct.total_orders)
+    assert filters.kpi_trends(lines, flt).first().basis == "previous_period"
