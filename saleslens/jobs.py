@@ -504,14 +504,14 @@ def restartable_file_load(spark, data_dir):
     return file_load.load_report(spark, work)
 
 
-def incremental_clean_refresh(spark, data_dir, increments: int = 4):
+def incremental_clean_refresh(spark, data_dir, increments: int = 2):
     """Build the clean table from the sales lines, then merge the drops in arrival order.
 
     The drops are merged in ``increments`` slices of the arrival sequence;
     each refresh rebuilds only the customer buckets it touches.
     """
     work = _work_dir(spark, "refresh")
-    refresher = refresh.CleanTableRefresher(spark, work)
+    refresher = refresh.CleanTableRefresher(spark, work, buckets=16)
     refresher.build(raw_lines(spark, data_dir))
     order_files = tables.read_order_files(spark, data_dir)
     inventory = file_load.file_inventory(order_files)
