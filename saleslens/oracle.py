@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``sql/<query>.sql`` file per query it can state.
+"""Expected results in DuckDB SQL, one ``sql/<query>.sql`` file per query it can state.
 
 Each statement runs over the source tables registered as views under their
 own names (``order_lines``, ``order_files``, ``report_requests``,

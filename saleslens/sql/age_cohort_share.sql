@@ -1,4 +1,4 @@
--- Reference result of age_cohort_share, for DuckDB over the source tables registered as views.
+-- Expected result of age_cohort_share, for DuckDB over the source tables registered as views.
 WITH d AS (SELECT DISTINCT * FROM order_lines),
 m AS (SELECT quantile_cont(Customer_Rating, 0.5) AS m_rating, trunc(quantile_cont(Delivery_Days, 0.5)) AS m_days, trunc(quantile_cont(Customer_Age, 0.5)) AS m_age, trunc(quantile_cont(Inventory_Level, 0.5)) AS m_stock FROM d),
 c AS (

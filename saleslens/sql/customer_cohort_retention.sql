@@ -1,4 +1,4 @@
--- Reference result of customer_cohort_retention, for DuckDB over the source tables registered as views.
+-- Expected result of customer_cohort_retention, for DuckDB over the source tables registered as views.
 WITH d AS (SELECT DISTINCT * FROM order_lines),
 m AS (SELECT DISTINCT Customer_ID, CAST(Order_Year AS VARCHAR) || '-' || lpad(CAST(month(Order_Date) AS VARCHAR), 2, '0') AS ym
       FROM d WHERE Customer_ID IS NOT NULL AND Order_Year IS NOT NULL AND Order_Date IS NOT NULL),

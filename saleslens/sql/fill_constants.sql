@@ -1,4 +1,4 @@
--- Reference result of fill_constants, for DuckDB over the source tables registered as views.
+-- Expected result of fill_constants, for DuckDB over the source tables registered as views.
 WITH d AS (SELECT DISTINCT * FROM order_lines)
 SELECT Transaction_ID, coalesce(Customer_Name, 'Unknown') AS Customer_Name, coalesce(Customer_Gender, 'Unspecified') AS Customer_Gender,
   coalesce(Return_Reason, 'Not Stated') AS Return_Reason, coalesce(Promotion_Code, 'No Promotion Code') AS Promotion_Code,

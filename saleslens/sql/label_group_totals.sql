@@ -1,4 +1,4 @@
--- Reference result of label_group_totals, for DuckDB over the source tables registered as views.
+-- Expected result of label_group_totals, for DuckDB over the source tables registered as views.
 WITH d AS (SELECT DISTINCT * FROM order_lines),
 li AS (SELECT row_number() OVER () AS line_id, d.* FROM d),
 g AS (SELECT DISTINCT group_name, column_name, label FROM label_groups),

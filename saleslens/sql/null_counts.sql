@@ -1,4 +1,4 @@
--- Reference result of null_counts, for DuckDB over the source tables registered as views.
+-- Expected result of null_counts, for DuckDB over the source tables registered as views.
 SELECT 'Transaction_ID' AS column_name, CAST(count(*) - count(Transaction_ID) AS BIGINT) AS null_count FROM order_lines
 UNION ALL SELECT 'Order_ID' AS column_name, CAST(count(*) - count(Order_ID) AS BIGINT) AS null_count FROM order_lines
 UNION ALL SELECT 'Order_Date' AS column_name, CAST(count(*) - count(Order_Date) AS BIGINT) AS null_count FROM order_lines

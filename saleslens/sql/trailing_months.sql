@@ -1,4 +1,4 @@
--- Reference result of trailing_months, for DuckDB over the source tables registered as views.
+-- Expected result of trailing_months, for DuckDB over the source tables registered as views.
 WITH d AS (SELECT DISTINCT * FROM order_lines), mo AS (SELECT DISTINCT CAST(Order_Year AS VARCHAR) || '-' || lpad(CAST(month(Order_Date) AS VARCHAR), 2, '0') AS ym FROM d WHERE CAST(Order_Year AS VARCHAR) || '-' || lpad(CAST(month(Order_Date) AS VARCHAR), 2, '0') IS NOT NULL),
 r AS (SELECT ym, row_number() OVER (ORDER BY ym DESC) AS rn, count(*) OVER () AS total FROM mo),
 w AS (SELECT * FROM (VALUES (3), (6), (12)) t(window_months))

@@ -1,4 +1,4 @@
--- Reference result of validate_report_requests, for DuckDB over the source tables registered as views.
+-- Expected result of validate_report_requests, for DuckDB over the source tables registered as views.
 WITH r AS (SELECT *,
   start_month IS NOT NULL AND start_month <> '' AS sp, end_month IS NOT NULL AND end_month <> '' AS ep,
   coalesce(regexp_full_match(start_month, '[0-9]{4}-(0[1-9]|1[0-2])'), false) AS sok, coalesce(regexp_full_match(end_month, '[0-9]{4}-(0[1-9]|1[0-2])'), false) AS eok

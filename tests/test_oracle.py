@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB."""
+"""Every query with expected-result SQL returns the same rows in Spark as in DuckDB."""
 
 import duckdb
 import pytest
@@ -21,7 +21,7 @@ def duck(folder: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     d = data_dir(folder)
     got = rows_of_spark(getattr(jobs, name)(spark, d))
     want = rows_of_duck(duck(d).sql(ORACLE_SQL[name]))
