@@ -9,6 +9,8 @@ same other value throughout, a chance match does not.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,15 @@ def _template(tokens: Column) -> Column:
                        .when(t.rlike(r"^\p{L}"), F.lower(t)).otherwise(_bare(t)))
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, not again for each element that ``body`` looks at."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _windows(template: Column, window: int) -> Column:
     """Hashes of the runs of ``window`` template words."""
-    return F.when(F.size(template) >= window, F.transform(
-        F.sequence(F.lit(1), F.size(template) - window + 1), lambda i: F.xxhash64(F.slice(template, i, window))))
+    return _once(template, lambda t: F.when(F.size(t) >= window, F.transform(
+        F.sequence(F.lit(1), F.size(t) - window + 1), lambda i: F.xxhash64(F.slice(t, i, window)))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: int = 5) -> DataFrame:
@@ -73,15 +80,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
              .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.count("*").alias("n_windows"), F.min("item_at").alias("first"), F.max("item_at").alias("last")))
 
-    pairs = F.transform(F.sequence(F.col("first") + 1, F.col("last") + window), lambda i: F.struct(
-        F.element_at("item_template", i).alias("kind"),
-        _bare(F.element_at("item_tokens", i)).alias("asked"),
-        _bare(F.try_element_at("tokens", (i + F.col("shift")).cast("int"))).alias("found")))
-    aligned = (found.join(items.select("item_id", _tokens(F.col("text")).alias("item_tokens")), "item_id")
-               .withColumn("item_template", _template(F.col("item_tokens")))
-               .join(docs.select("doc_id", "text"), "doc_id")
-               .withColumn("tokens", _tokens(F.col("text")))
-               .withColumn("filled", F.array_distinct(F.filter(pairs, lambda p: F.array_contains(slots, p["kind"])))))
+    def filled(sides: Column) -> Column:
+        pairs = F.transform(F.sequence(F.col("first") + 1, F.col("last") + window), lambda i: F.struct(
+            F.element_at(sides["template"], i).alias("kind"),
+            _bare(F.element_at(sides["asked"], i)).alias("asked"),
+            _bare(F.try_element_at(sides["found"], (i + F.col("shift")).cast("int"))).alias("found")))
+        return F.array_distinct(F.filter(pairs, lambda p: F.array_contains(slots, p["kind"])))
+
+    asked = items.select("item_id", _tokens(F.col("text")).alias("asked"))
+    aligned = (found.join(asked, "item_id").join(docs.select("doc_id", "text"), "doc_id")
+               .withColumn("filled", _once(F.struct(_template(F.col("asked")).alias("template"), "asked",
+                                                    _tokens(F.col("text")).alias("found")), filled)))
     # Each value asked for must have one counterpart, and each counterpart one value.
     consistent = ((F.size("filled") == F.size(F.array_distinct("filled.asked")))
                   & (F.size("filled") == F.size(F.array_distinct("filled.found"))))
