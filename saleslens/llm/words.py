@@ -42,12 +42,12 @@ def _powers(n: int) -> np.ndarray:
         return np.cumprod(np.r_[np.uint64(1), np.full(n, _BASE, np.uint64)])
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text; a longer text stands alone."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``slice_bytes`` of text; a longer text stands alone."""
     if not batch.num_rows:
         return
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    piece = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
+    piece = (np.cumsum(size, dtype=np.int64) - size) // slice_bytes
     cuts = np.r_[0, np.flatnonzero(np.diff(piece)) + 1, batch.num_rows]
     for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         yield batch.slice(lo, hi - lo)
