@@ -102,7 +102,7 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     ``window`` words have none, nor have rows without an id.  Rows that share
     an id count as one document, which never repeats itself.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
     paths = docs.mapInArrow(_paths(window), _PATHS)
     anchors = (paths.groupBy("anchor")
                .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
@@ -147,7 +147,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     docs = docs.select("doc_id", "text")
     spans = (repeated_spans(docs, window).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "words")).alias("spans")))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    # Without null ids, this join moves the same rows as the one in repeated_spans, and Spark moves them once.
+    joined = docs.where("doc_id is not null").join(spans, "doc_id", "left")
+    alone = docs.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return joined.unionByName(alone).mapInArrow(
         _without_spans, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
