@@ -5,14 +5,14 @@ runs one word shorter.  Neighbouring edges that share the same lowest-hashed
 5-word anchor are compacted into one *path*, so the graph is stored and
 shuffled as one row per path (five edges on average) instead of one per edge.
 
-* An anchor that always stands in the same path does not branch: all its
-  occurrences repeat the whole path, and the one in the smallest document is
-  the source.
-* An anchor with several paths branches.  Its edges are looked up at their
-  source coordinates and compared one by one.
-
-Both cases are found by joins on the anchor, whose statistics are combined
-before the shuffle, so a passage in a third of all documents stays cheap.
+* A path that a smaller document has too is repeated as a whole. The smallest
+  document that has it is its source.
+* An anchor with several paths branches: the paths may still have edges in
+  common. These are looked up at the paths' sources and compared one by one.
+
+Anchors that stand in one document only, which most do, are left out first.
+Statistics are combined before each shuffle, and a path's copies are settled
+by its source, so a passage in a third of all documents stays cheap.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.llm.tables import read_table
+from saleslens.llm.tables import read_table, stored
 from saleslens.llm.words import grams, mix, split_words, text_slices
 
 ANCHOR_WORDS = 5
@@ -104,21 +104,22 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     paths = docs.mapInArrow(_paths(window), _PATHS)
-    anchors = (paths.groupBy("anchor")
-               .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-                    (F.min("path") != F.max("path")).alias("branches"))
-               .where("source < last").drop("last"))
-    shared = paths.join(anchors, "anchor")
-    straight = (shared.where("not branches and doc_id > source")
+    anchors = (paths.groupBy("anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+               .where("source < last").select("anchor"))
+    shared = stored(paths.join(anchors, "anchor"), "paths")
+    sources = shared.groupBy("anchor", "path").agg(F.min("doc_id").alias("source"))
+    branching = sources.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    placed = shared.join(sources, ["anchor", "path"])
+    straight = (placed.where("doc_id > source")
                 .select("doc_id", "start", (F.col("edges") + (window - 1)).alias("words")))
-    sources = (paths.join(anchors.where("branches"), "anchor")
+    sources = (placed.where("doc_id = source").join(branching, "anchor", "left_semi")
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("paths")))
     edges = docs.join(sources, "doc_id").mapInArrow(_edges_at_sources(window), _EDGES)
     firsts = (edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
               .where("source < last").drop("last"))
-    branching = (edges.join(firsts, ["anchor", "edge"]).where("doc_id > source")
+    single = (edges.join(firsts, ["anchor", "edge"]).where("doc_id > source")
                  .select("doc_id", "start", F.lit(window).alias("words")))
-    return straight.unionByName(branching)
+    return straight.unionByName(single)
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
