@@ -125,7 +125,9 @@ def profile_features(spark, data_dir):
 
 def prepare_clean_lines(spark, data_dir):
     """The full clean line table: deduplicated, filled, standardised, 19 features."""
-    return prepare.prepare_clean_lines(raw_lines(spark, data_dir))
+    raw = raw_lines(spark, data_dir)
+    written = prepare.write_clean_lines(spark, raw, _work_dir(spark, "clean-lines"))
+    return written.select(*prepare.prepare_clean_lines(raw).columns)
 
 
 # -- profiling --------------------------------------------------------------------
@@ -294,6 +296,11 @@ def category_share(spark, data_dir):
     return insights.category_share(lines(spark, data_dir))
 
 
+def subcategory_share(spark, data_dir):
+    """Each subcategory's share of its category's revenue."""
+    return insights.subcategory_share(lines(spark, data_dir))
+
+
 def country_rollup(spark, data_dir):
     """Revenue and share per region, per country and overall in one rollup."""
     return insights.country_rollup(lines(spark, data_dir))
@@ -446,29 +453,41 @@ def _classified(spark, data_dir):
     return csv_drops.classify(tables.read_order_files(spark, data_dir))
 
 
-def ingest_order_files(spark, data_dir):
-    """Typed sales lines parsed from the CSV drops, fields matched by header."""
+def _loaded(spark, data_dir):
+    """Drop lines that parse fully, typed as sales lines."""
     return csv_drops.loaded_lines(_classified(spark, data_dir))
 
 
+def _written(spark, df, name: str):
+    """Write a job's table under the checkpoint folder and return what was written."""
+    path = _work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ingest_order_files(spark, data_dir):
+    """Typed sales lines parsed from the CSV drops, fields matched by header, written as a table."""
+    return _written(spark, _loaded(spark, data_dir), "loaded-lines")
+
+
 def quarantine_order_files(spark, data_dir):
-    """Drop lines that cannot be loaded, with the reason."""
-    return csv_drops.quarantine(_classified(spark, data_dir))
+    """Drop lines that cannot be loaded, with the reason, written as a table."""
+    return _written(spark, csv_drops.quarantine(_classified(spark, data_dir)), "quarantine")
 
 
 def upsert_order_files(spark, data_dir):
-    """The line table with file corrections merged, one row per transaction."""
-    return merge.upsert(raw_lines(spark, data_dir), ingest_order_files(spark, data_dir))
+    """The line table with file corrections merged, one row per transaction, written as a table."""
+    return _written(spark, merge.upsert(raw_lines(spark, data_dir), _loaded(spark, data_dir)), "merged-lines")
 
 
 def correction_audit(spark, data_dir):
     """Status, return and rating values that file corrections changed."""
-    return merge.correction_audit(raw_lines(spark, data_dir), ingest_order_files(spark, data_dir))
+    return merge.correction_audit(raw_lines(spark, data_dir), _loaded(spark, data_dir))
 
 
 def late_arrival_profile(spark, data_dir):
     """How late each feed's lines arrive, by lateness band."""
-    return insights.late_arrival_profile(ingest_order_files(spark, data_dir))
+    return insights.late_arrival_profile(_loaded(spark, data_dir))
 
 
 # -- approximate aggregates -------------------------------------------------------------

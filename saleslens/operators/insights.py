@@ -54,6 +54,15 @@ def category_share(df: DataFrame) -> DataFrame:
     return share_of_total(df, ["Product_Category"])
 
 
+def subcategory_share(df: DataFrame) -> DataFrame:
+    """Revenue per category and subcategory and its share of the category's, both rounded."""
+    agg = df.groupBy("Product_Category", "Product_Subcategory").agg(F.sum("Sales_Amount").alias("_v"))
+    within = F.sum("_v").over(Window.partitionBy("Product_Category"))
+    return agg.select("Product_Category", "Product_Subcategory", money("_v").alias("revenue"),
+                      pct(F.col("_v"), within).alias("share_pct")
+                      ).orderBy("Product_Category", "Product_Subcategory")
+
+
 def country_rollup(df: DataFrame) -> DataFrame:
     """Region, country and grand-total revenue in one rollup, each with its share."""
     agg = df.rollup("Country", "Region").agg(F.sum("Sales_Amount").alias("_rev"),

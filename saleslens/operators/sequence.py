@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .reports import join_null_safe
+
 from ..functions.calendar import time_sort_key
 
 _TK = "__time_key"
@@ -65,10 +67,11 @@ def customer_order_sequence(df: DataFrame, customer="Customer_ID", date="Order_D
         F.coalesce(F.sum("__n").over(
             Window.partitionBy(customer, date).orderBy(_TK)
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("__n")
-    offsets = (time_offsets.join(day_offsets, [customer, date])
+    offsets = (join_null_safe(time_offsets, day_offsets, [customer, date])
                .select(*fine, (F.col("__day_offset") + F.col("__time_offset")).alias("__offset")))
 
-    out = (local.join(offsets, fine)
+    out = (join_null_safe(local, offsets, fine)
+           .select(*fine, *[c for c in local.columns if c not in fine], "__offset")
            .withColumn(seq_col, (F.col("__offset") + F.col("__local_rank")).cast("int"))
            .withColumn(first_col, F.when(F.col(seq_col) == 1, 1).otherwise(0))
            .drop("__offset", "__local_rank", _TK))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import reports
 
-MONTH = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+MONTH = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])")
 
 
 def _blank_to_none(v):
@@ -40,7 +40,7 @@ class ReportFilter:
             v = getattr(self, name)
             if v == "":
                 object.__setattr__(self, name, None)
-            elif v is not None and not MONTH.match(v):
+            elif v is not None and not MONTH.fullmatch(v):
                 raise ValueError(f"{name} month must be YYYY-MM, got {v!r}")
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"start {self.start} is after end {self.end}")
