@@ -9,9 +9,13 @@ own, so nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +25,78 @@ from saleslens.llm.tables import read_table
 from saleslens.llm.words import text_slices
 
 MEMORY_WORDS = 600_000
+JOINED_PIECES = 2000
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+def _latin_pattern(pattern: str) -> re.Pattern[str]:
+    """A vocabulary's pattern for cutting words, for the first 256 code points."""
+    latin = list(map(chr, range(256)))
+    letters, numbers = (re.escape("".join(filter(kind, latin))) for kind in (str.isalpha, str.isnumeric))
+    return re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
+
+
 class WordIds(dict):
     """Maps a word to its ids as little-endian 32-bit integers, remembering up to ``MEMORY_WORDS``.
 
-    The vocabulary must drop white space and never join what it separates, so
-    that a text's ids are those of its words in turn.
+    The vocabulary must be of the kind that folds case, drops white space and
+    marks the end of each piece of a word. A text's ids are then those of its
+    words in turn, and a word's are those of its pieces. Pieces are far fewer
+    than words, so they have a memory of their own.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__({"": b""})
+        spec = json.loads(tokenizer_json)
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        probe = "One two,\n three's  4"
-        if self._encode([probe])[0] != b"".join(self._encode(probe.split())):
-            raise ValueError("the vocabulary's ids depend on the white space between words")
+        suffix = spec["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError("a vocabulary that marks the ends of words is needed")
+        vocabulary = spec["model"]["vocab"]
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._cut = _latin_pattern(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # Special strings, other scripts, and controls on which definitions of white space differ.
+        special = [re.escape(token["content"]) for token in spec["added_tokens"]]
+        self._uncommon = re.compile("|".join([*special, "[^\0-\x1b\x20-\xff]"])).search
+        self._pieces: dict[str, bytes] = {}
+        probe = "One two,\n three's  4 \xc9t\xe9, x_Y's\xbd"
+        if self._encode([probe])[0] != self.texts([probe])[0]:
+            raise ValueError("the vocabulary's ids depend on more than the pieces of each word")
 
     def _encode(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """Ids of each piece; many are encoded as one text, which is several times as fast."""
+        for at in range(0, len(pieces), JOINED_PIECES):
+            joined = " ".join(pieces[at:at + JOINED_PIECES])
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for end in (4 * (np.flatnonzero(self._last[ids]) + 1)).tolist():
+                yield data[start:end]
+                start = end
+
+    def _learn(self, words: set[str]) -> None:
+        uncommon = list(filter(self._uncommon, words))
+        self.update(zip(uncommon, self._encode(uncommon)))
+        common = list(words.difference(uncommon))
+        cut = [self._cut(word.lower()) for word in common]
+        new = list(filterfalse(self._pieces.__contains__, set().union(*cut)))
+        if len(self._pieces) + len(new) > MEMORY_WORDS:
+            self._pieces.clear()
+            new = list(set().union(*cut))
+        self._pieces.update(zip(new, self._encode_pieces(new), strict=True))
+        self.update((word, b"".join(map(self._pieces.__getitem__, pieces))) for word, pieces in zip(common, cut))
+
     def texts(self, texts: list[str]) -> list[bytes]:
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*cut) - self.keys())
+        new = set(filterfalse(self.__contains__, set().union(*cut)))
         if len(self) + len(new) > MEMORY_WORDS:
             self.clear()
-            new = list(set().union(*cut))
-        self.update(zip(new, self._encode(new)))
+            new = set().union(*cut)
+        self._learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in cut]
 
 
