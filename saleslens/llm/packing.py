@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from saleslens.llm.tables import read_table
 from saleslens.llm.words import text_slices
 
-MEMORY_WORDS = 600_000
+MEMORY_PIECES = 600_000
 JOINED_PIECES = 2000
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -36,17 +36,17 @@ def _latin_pattern(pattern: str) -> re.Pattern[str]:
     return re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
 
 
-class WordIds(dict):
-    """Maps a word to its ids as little-endian 32-bit integers, remembering up to ``MEMORY_WORDS``.
+class PieceIds(dict):
+    """Maps a piece of text to its ids as little-endian 32-bit integers, remembering up to ``MEMORY_PIECES``.
 
     The vocabulary must be of the kind that folds case, drops white space and
-    marks the end of each piece of a word. A text's ids are then those of its
-    words in turn, and a word's are those of its pieces. Pieces are far fewer
-    than words, so they have a memory of their own.
+    marks the end of each piece of a word, so that a text's ids are those of
+    its pieces in turn. Words with special strings or of scripts beyond
+    Latin-1 are left whole, for the tokenizer to cut.
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__({"": b""})
+        super().__init__()
         spec = json.loads(tokenizer_json)
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix = spec["model"].get("end_of_word_suffix")
@@ -55,11 +55,10 @@ class WordIds(dict):
         vocabulary = spec["model"]["vocab"]
         self._last = np.zeros(max(vocabulary.values()) + 1, bool)
         self._last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self._cut = _latin_pattern(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._latin_pieces = _latin_pattern(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         # Special strings, other scripts, and controls on which definitions of white space differ.
         special = [re.escape(token["content"]) for token in spec["added_tokens"]]
         self._uncommon = re.compile("|".join([*special, "[^\0-\x1b\x20-\xff]"])).search
-        self._pieces: dict[str, bytes] = {}
         probe = "One two,\n three's  4 \xc9t\xe9, x_Y's\xbd"
         if self._encode([probe])[0] != self.texts([probe])[0]:
             raise ValueError("the vocabulary's ids depend on more than the pieces of each word")
@@ -78,29 +77,28 @@ class WordIds(dict):
                 yield data[start:end]
                 start = end
 
-    def _learn(self, words: set[str]) -> None:
-        uncommon = list(filter(self._uncommon, words))
-        self.update(zip(uncommon, self._encode(uncommon)))
-        common = list(words.difference(uncommon))
-        cut = [self._cut(word.lower()) for word in common]
-        new = list(filterfalse(self._pieces.__contains__, set().union(*cut)))
-        if len(self._pieces) + len(new) > MEMORY_WORDS:
-            self._pieces.clear()
-            new = list(set().union(*cut))
-        self._pieces.update(zip(new, self._encode_pieces(new), strict=True))
-        self.update((word, b"".join(map(self._pieces.__getitem__, pieces))) for word, pieces in zip(common, cut))
+    def _cut(self, text: str) -> list[str]:
+        if not self._uncommon(text):
+            return self._latin_pieces(text.lower())
+        pieces = []
+        for word in text.replace("\n", " ").split(" "):
+            pieces += [word] if self._uncommon(word) else self._latin_pieces(word.lower())
+        return pieces
 
     def texts(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set(filterfalse(self.__contains__, set().union(*cut)))
-        if len(self) + len(new) > MEMORY_WORDS:
+        cut = list(map(self._cut, texts))
+        new = list(filterfalse(self.__contains__, set().union(*cut)))
+        if len(self) + len(new) > MEMORY_PIECES:
             self.clear()
-            new = set().union(*cut)
-        self._learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in cut]
+            new = list(set().union(*cut))
+        whole = list(filter(self._uncommon, new))
+        self.update(zip(whole, self._encode(whole)))
+        new = list(filterfalse(self.__contains__, new)) if whole else new
+        self.update(zip(new, self._encode_pieces(new), strict=True))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
 
 
-_VOCABULARIES: dict[str, WordIds] = {}
+_VOCABULARIES: dict[str, PieceIds] = {}
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -127,7 +125,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer.value not in _VOCABULARIES:
             _VOCABULARIES.clear()
-            _VOCABULARIES[tokenizer.value] = WordIds(tokenizer.value)
+            _VOCABULARIES[tokenizer.value] = PieceIds(tokenizer.value)
         vocabulary = _VOCABULARIES[tokenizer.value]
         for batch in batches:
             for part in text_slices(batch):
