@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 
 from ..functions.numeric import money
 from ..schema import ORDER_FILE_SCHEMA, ORDER_LINE_COLUMNS
+from ..session import checkpoint_dir
 from ..sources import csv_drops
 
 ID = "Transaction_ID"
@@ -124,13 +125,13 @@ class DropStream:
         file_order = Window.orderBy("received_at", "file_name")
         prior = F.lit(prior_max).cast("date")
 
-        def statuses(file_max: DataFrame) -> DataFrame:
+        def statuses(lines: DataFrame, file_max: DataFrame) -> DataFrame:
             # watermark of a file: latest accepted date of strictly earlier files - lateness
             wm = file_max.withColumn("_prev_max", F.max("_fmax").over(
                 file_order.rowsBetween(Window.unboundedPreceding, -1)))
             wm = wm.withColumn("_watermark", F.date_sub(
                 F.greatest(prior, F.col("_prev_max")), self.late_days))
-            x = fresh.join(wm.select("file_name", "_watermark"), "file_name", "left")
+            x = lines.join(wm.select("file_name", "_watermark"), "file_name", "left")
             is_late = F.coalesce(F.col("Order_Date") < F.col("_watermark"), F.lit(False))
             x = x.withColumn("_late", is_late)
             w = Window.partitionBy(ID).orderBy(*order)
@@ -144,22 +145,22 @@ class DropStream:
         files = fresh.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
         guess = fresh.groupBy("file_name").agg(F.max("Order_Date").alias("_fmax"))
         guess = files.join(guess, "file_name")
-        for _ in range(8):
-            st = statuses(guess).persist()
-            actual = (st.filter(F.col("_status") == "accepted").groupBy("file_name")
+        # A file's status depends on earlier files alone, so each round settles at least one more.
+        keys = fresh.select(ID, "Order_Date", *ARRIVAL)
+        checkpoint_dir(self.spark)
+        while True:
+            actual = (statuses(keys, guess).filter(F.col("_status") == "accepted").groupBy("file_name")
                       .agg(F.max("Order_Date").alias("_fmax")))
-            actual = files.join(actual, "file_name", "left")
+            actual = files.join(actual, "file_name", "left").checkpoint()
             g = guess.select("file_name", "received_at", F.col("_fmax").alias("_g"))
             a = actual.select("file_name", F.col("_fmax").alias("_a"))
-            check = (g.join(a, "file_name", "left")
+            moved = (g.join(a, "file_name", "left")
                      .withColumn("_pg", F.max("_g").over(file_order))
                      .withColumn("_pa", F.max("_a").over(file_order))
-                     .filter(~F.col("_pg").eqNullSafe(F.col("_pa"))).limit(1).count())
-            if check == 0:
-                return st
-            st.unpersist()
+                     .filter(~F.col("_pg").eqNullSafe(F.col("_pa"))))
+            if moved.isEmpty():
+                return statuses(fresh, guess)
             guess = actual
-        raise RuntimeError("watermark did not settle; process fewer files per batch")
 
     # -- running the stream -------------------------------------------------------------------------
     def run(self, source: DataFrame, checkpoint: str) -> None:

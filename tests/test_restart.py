@@ -103,3 +103,42 @@ def test_drop_stream_matches_sequential_processing_after_restart(spark):
     got = {r.Transaction_ID: (r.file_name, r.line_no) for r in job.accepted_lines().collect()}
     assert got == want_accepted
     assert job.late_lines().count() == want_late
+
+
+def test_watermark_settles_over_a_chain_of_dependent_files(spark, tmp_path):
+    """Made-up lines: each odd file repeats the ID before it with a later date, which must not count."""
+    day = datetime.date(2024, 1, 1)
+    start = datetime.datetime(2024, 1, 1)
+    rows = [(f"T{i // 2}", day + datetime.timedelta(days=50 * i + 50 * (i % 2) - 50 * (i > 1) * (1 - i % 2)),
+             start + datetime.timedelta(hours=i), f"f{i:02}", 2) for i in range(22)]
+    lines = spark.createDataFrame(rows, "Transaction_ID string, Order_Date date, received_at timestamp_ntz, "
+                                        "file_name string, line_no int")
+    got = drops.DropStream(spark, str(tmp_path), late_days=30)._classify_lines(lines, None)
+    assert {r.file_name: r._status for r in got.collect()} == {
+        f"f{i:02}": "ignored" if i % 2 else "accepted" for i in range(22)}
+
+
+def test_file_that_sorts_before_committed_ones_is_loaded_after_them(spark, tmp_path):
+    order_files = tables.read_order_files(spark, data_dir("sf0.001"))
+    first = order_files.select("received_at", "file_name").distinct().orderBy("received_at", "file_name").first()
+    early = F.col("file_name") == first.file_name
+    file_load.load_files(spark, order_files.filter(~early), str(tmp_path))
+    file_load.load_files(spark, order_files, str(tmp_path))
+    report = file_load.load_report(spark, str(tmp_path)).collect()
+    assert [r.load_seq for r in report] == list(range(1, len(report) + 1))
+    assert report[-1].file_name == first.file_name
+    cols = ["file_name", "line_no"]
+    assert _rows(file_load.loaded_table(spark, str(tmp_path)), cols) == _rows(csv_drops.ingest(order_files), cols)
+
+
+def test_refresh_skips_a_bucket_that_a_correction_emptied(spark, tmp_path):
+    d = data_dir("sf0.001")
+    files = csv_drops.ingest(tables.read_order_files(spark, d))
+    change = files.limit(1).withColumn("Customer_ID", F.lit("customer made up for the test")).collect()
+    change = spark.createDataFrame(change, files.schema)
+    line = jobs.raw_lines(spark, d).limit(1).withColumn("Transaction_ID", F.lit(change.first().Transaction_ID))
+    r = refresh.CleanTableRefresher(spark, str(tmp_path), buckets=1000)
+    r.build(spark.createDataFrame(line.withColumn("Customer_ID", F.lit(None).cast("string")).collect(), line.schema))
+    r.refresh(change)
+    assert [x.Customer_ID for x in r.base().collect()] == ["customer made up for the test"]
+    assert r.clean().count() == 1
