@@ -14,16 +14,19 @@ and candidates are verified on their sets of runs:
    one in each band, and the links found give first groups.
 2. Only pairs of a bucket that are still in different groups are compared
    then, so no link between groups is lost and a bucket of thousands of
-   copies never becomes all its pairs.
+   copies never becomes all its pairs. Bitmaps of the runs bound what two
+   documents can share, and rule most of these pairs out inside the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslens.llm.components import connected_components
@@ -33,7 +36,9 @@ from saleslens.llm.words import grams, mix, split_words, text_slices
 RUN_WORDS = 5
 BANDS, BAND_REGISTERS = 28, 5  # at a similarity of 0.8 a pair shares no band in 1 of 70,000 cases
 
-_FEATURES = "doc_id long, n_runs int, runs array<int>, bands array<long>"
+BITMAP_LONGS = 16
+
+_FEATURES = "doc_id long, n_runs int, runs array<int>, bands array<long>, bitmap array<long>"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,6 +80,13 @@ def signatures(text: np.ndarray, run: np.ndarray, weight: np.ndarray, texts: int
     return winner
 
 
+def bitmaps(text: np.ndarray, run: np.ndarray, texts: int) -> np.ndarray:
+    """One row of ``BITMAP_LONGS`` longs per text, with a bit set for each of its runs."""
+    bits = np.zeros((texts, 64 * BITMAP_LONGS), bool)
+    bits[text, run % np.uint32(bits.shape[1])] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -83,18 +95,33 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = np.flatnonzero(sizes)
             if not len(full):
                 continue
-            winner = signatures(np.searchsorted(full, text), run, count.astype(float), len(full), BANDS * BAND_REGISTERS)
+            text = np.searchsorted(full, text)
+            winner = signatures(text, run, count.astype(float), len(full), BANDS * BAND_REGISTERS)
             bands = winner.reshape(len(full), BANDS, BAND_REGISTERS)
             key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
             with np.errstate(over="ignore"):
                 for j in range(BAND_REGISTERS):
                     key = mix(key * _STEP + bands[:, :, j])
+            run = (run >> np.uint64(32)).astype(np.uint32)
+            bitmap = bitmaps(text, run, len(full))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(full)), pa.array(sizes[full].astype(np.int32)),
                  pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes[full])].astype(np.int32),
-                                          (run >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                 pa.ListArray.from_arrays(np.arange(0, key.size + 1, BANDS, dtype=np.int32), key.reshape(-1).view(np.int64))],
-                names=["doc_id", "n_runs", "runs", "bands"])
+                                          run.view(np.int32)),
+                 pa.ListArray.from_arrays(np.arange(0, key.size + 1, BANDS, dtype=np.int32), key.reshape(-1).view(np.int64)),
+                 pa.ListArray.from_arrays(np.arange(0, bitmap.size + 1, BITMAP_LONGS, dtype=np.int32), bitmap.reshape(-1))],
+                names=["doc_id", "n_runs", "runs", "bands", "bitmap"])
+
+
+def _may_be_close(threshold: float) -> Column:
+    """Whether documents ``a`` and ``b`` can reach ``threshold``: each bit that only one has is a run the other lacks."""
+    def only(x: str, y: str) -> Column:
+        return reduce(add, [F.bit_count(F.col(f"{x}.bitmap")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}.bitmap")[i])))
+                            for i in range(BITMAP_LONGS)])
+
+    n_a, n_b = F.col("a.n_runs"), F.col("b.n_runs")
+    shared = F.least(n_a - only("a", "b"), n_b - only("b", "a"))
+    return shared >= threshold * (n_a + n_b - shared)
 
 
 def _verified(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
@@ -138,9 +165,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     placed = (members.select("band", "doc_id", "n_runs").join(groups, F.col("doc_id") == F.col("node"), "left")
               .select("band", "doc_id", "n_runs", F.coalesce("component", "doc_id").alias("component")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(placed.join(mixed.select("band"), "band"), "apart")
+    apart = stored(placed.join(mixed.select("band"), "band").join(features.select("doc_id", "bitmap"), "doc_id"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
-    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")))
+    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
+                    & _may_be_close(threshold))
              .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
                      F.col("a.n_runs").alias("n_a"), F.col("b.n_runs").alias("n_b")))
     late = stored(_verified(_ordered(pairs), features, threshold), "links")
