@@ -114,14 +114,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_be_close(threshold: float) -> Column:
-    """Whether documents ``a`` and ``b`` can reach ``threshold``: each bit that only one has is a run the other lacks."""
-    def only(x: str, y: str) -> Column:
-        return reduce(add, [F.bit_count(F.col(f"{x}.bitmap")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}.bitmap")[i])))
-                            for i in range(BITMAP_LONGS)])
-
-    n_a, n_b = F.col("a.n_runs"), F.col("b.n_runs")
-    shared = F.least(n_a - only("a", "b"), n_b - only("b", "a"))
-    return shared >= threshold * (n_a + n_b - shared)
+    """Whether documents ``a`` and ``b`` can reach ``threshold``: a bit that only one has is a run the other lacks."""
+    differing = reduce(add, [F.bit_count(F.col("a.bitmap")[i].bitwiseXOR(F.col("b.bitmap")[i])) for i in range(BITMAP_LONGS)])
+    most = (F.col("a.n_runs") + F.col("b.n_runs")) * ((1 - threshold) / (1 + threshold))
+    return differing <= most + 0.5  # whole numbers are compared, so a half only absorbs rounding
 
 
 def _verified(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
