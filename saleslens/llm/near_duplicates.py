@@ -170,7 +170,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     late = stored(_verified(_ordered(pairs), features, threshold), "links")
     if not late.isEmpty():
         links = stored(links.union(late).distinct(), "links")
-        groups = connected_components(links)
+        groups = connected_components(late.union(groups.select("component", "node")))
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     return (docs.select("doc_id").join(copies, "doc_id", "left")
             .join(groups.join(ends, "node").withColumnRenamed("node", "first"), "first", "left")

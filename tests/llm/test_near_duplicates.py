@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from saleslens.llm.components import connected_components
-from saleslens.llm.near_duplicates import near_duplicate_groups, signatures, word_runs
+from saleslens.llm.near_duplicates import bitmaps, near_duplicate_groups, signatures, word_runs
 
 
 def runs(text):
@@ -54,6 +54,15 @@ def test_odd_rows(documents):
     assert near_duplicate_groups(documents([(None, text), (1, text), (1, text)])).count() == 3
 
 
+def test_bitmaps_never_claim_too_many_differing_runs():
+    rng = np.random.default_rng(5)
+    for size in (3, 200, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * size, size, dtype=np.uint32)) for _ in range(2))
+        made = bitmaps(np.repeat([0, 1], [len(a), len(b)]), np.r_[a, b], 2)
+        differing = sum(int(x).bit_count() for x in (made[0] ^ made[1]).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
+
+
 def test_signatures_estimate_probability_jaccard():
     texts = ["a a a b c d e f g h", "a b b c d e f x y z"]
     text, run, count = word_runs(pa.array(texts), 1)
