@@ -3,8 +3,9 @@
 Both sides are reduced to templates: numbers, units and names become typed
 slots, other words are lower-cased.  Runs of ``window`` template words are
 hashed and joined.  Where a document and an item line up, the values in their
-slots are compared: a re-parameterised question replaces each value by the
-same other value throughout, a chance match does not.
+slots are compared.  Runs with the item's own values are copies.  In the others,
+a re-parameterised question replaces each value by the same other value
+throughout a series of neighbouring runs, a chance match does not.
 """
 
 from __future__ import annotations
@@ -78,27 +79,42 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
     # Where an item stands in a document, all its runs have the same shift.
     found = (runs.join(F.broadcast(sought) if bound else sought, "run")
              .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-             .agg(F.count("*").alias("n_windows"), F.min("item_at").alias("first"), F.max("item_at").alias("last")))
+             .agg(F.array_sort(F.collect_set("item_at")).alias("places")))
+    first = F.col("places")[0]
 
-    def filled(sides: Column) -> Column:
-        pairs = F.transform(F.sequence(F.col("first") + 1, F.col("last") + window), lambda i: F.struct(
+    def pairs(sides: Column) -> Column:
+        return F.transform(F.sequence(first + 1, F.element_at("places", -1) + window), lambda i: F.struct(
             F.element_at(sides["template"], i).alias("kind"),
             _bare(F.element_at(sides["asked"], i)).alias("asked"),
             _bare(F.try_element_at(sides["found"], (i + F.col("shift")).cast("int"))).alias("found")))
-        return F.array_distinct(F.filter(pairs, lambda p: F.array_contains(slots, p["kind"])))
+
+    def filled(pairs: Column) -> Column:
+        return F.transform("places", lambda at: F.struct(at.alias("at"), F.filter(
+            F.slice(pairs, at - first + 1, window), lambda p: F.array_contains(slots, p["kind"])).alias("slots")))
+
+    def passages(runs: Column) -> Column:
+        """Runs with a changed value and runs without one, each with the number of its unbroken series."""
+        return F.concat(*[F.transform(
+            F.filter(runs, lambda r: F.exists(r["slots"], lambda p: ~p["asked"].eqNullSafe(p["found"])) == changed),
+            lambda r, i: F.struct(r["at"].alias("at"), (r["at"] - i).alias("series"), F.lit(changed).alias("changed"),
+                                  r["slots"].alias("slots"))) for changed in (False, True)])
 
     asked = items.select("item_id", _tokens(F.col("text")).alias("asked"))
+    sides = F.struct(_template(F.col("asked")).alias("template"), "asked", _tokens(F.col("text")).alias("found"))
     aligned = (found.join(asked, "item_id").join(docs.select("doc_id", "text"), "doc_id")
-               .withColumn("filled", _once(F.struct(_template(F.col("asked")).alias("template"), "asked",
-                                                    _tokens(F.col("text")).alias("found")), filled)))
-    # Each value asked for must have one counterpart, and each counterpart one value.
-    consistent = ((F.size("filled") == F.size(F.array_distinct("filled.asked")))
-                  & (F.size("filled") == F.size(F.array_distinct("filled.found"))))
-    return (aligned.where(consistent)
+               .select("doc_id", "item_id", "shift", F.inline(_once(_once(_once(sides, pairs), filled), passages))))
+    # Each value asked for must have one counterpart in a series; runs that repeat the item's own values always do.
+    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: F.struct(p["kind"], p["asked"]))))
+    return (aligned.groupBy("doc_id", "item_id", "shift", "changed", "series")
+            .agg(F.count("*").alias("n_windows"), F.min("at").alias("first"), F.max("at").alias("last"),
+                 F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+            .where(consistent)
+            .groupBy("doc_id", "item_id", "shift")
+            .agg(F.sum("n_windows").alias("n_windows"), F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.max("changed").alias("changed"))
             .groupBy("doc_id", "item_id")
             .agg(F.sum("n_windows").alias("n_windows"), F.min(F.col("first") + F.col("shift")).alias("start"),
-                 F.max(F.col("last") - F.col("first") + window).alias("words"),
-                 F.max(F.exists("filled", lambda p: p["asked"] != p["found"])).alias("reparameterised")))
+                 F.max(F.col("last") - F.col("first") + window).alias("words"), F.max("changed").alias("reparameterised")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

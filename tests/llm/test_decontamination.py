@@ -12,7 +12,7 @@ def leaks(spark, documents, texts, items=((1, QUESTION), (2, OTHER))):
 
 def test_exact_and_changed_questions_are_found(spark, documents):
     changed = QUESTION.replace("12", "40").replace("Anna", "Olga").replace("Ben", "Igor").replace("5", "7")
-    mixed = QUESTION.replace("the 12 apples", "the 13 apples")  # 12 stands for two values: another question
+    mixed = changed.replace("the 40 apples", "the 41 apples").replace("for 3", "for 4")  # 12 stands for two other values: another question
     found = leaks(spark, documents, [QUESTION, f"Some words before. {changed} And after it.", mixed, OTHER.upper().lower(),
                                      "Nothing of the kind stands in this text, although the old station is there."])
     assert set(found) == {(0, 1), (1, 1), (3, 2)}
@@ -21,6 +21,14 @@ def test_exact_and_changed_questions_are_found(spark, documents):
     assert found[0, 1].start == 0 and found[1, 1].start == 4
 
 
+def test_verbatim_passages_are_found_beside_a_changed_value(spark, documents):
+    one_changed = QUESTION.replace("the 12 apples", "the 13 apples")
+    made_equal = QUESTION.replace("12", "7").replace("for 3", "for 7").replace("for 5", "for 7").replace("Anna", "Olga").replace("Ben", "Igor")
+    found = leaks(spark, documents, [one_changed, made_equal])
+    assert set(found) == {(0, 1), (1, 1)}
+    assert found[0, 1].start == 0 and found[1, 1].reparameterised
+
+
 def test_part_of_an_item_is_found(spark, documents):
     half = " ".join(OTHER.split()[4:14])
     assert set(leaks(spark, documents, [f"x y {half} z", " ".join(OTHER.split()[:6])])) == {(0, 2)}
