@@ -55,6 +55,43 @@ def _windows(template: Column, window: int) -> Column:
         F.sequence(F.lit(1), F.size(t) - window + 1), lambda i: F.xxhash64(F.slice(t, i, window)))))
 
 
+def _tells(template: Column, window: int, min_words: int) -> Column:
+    """For each run of ``window`` template words, whether it has ``min_words`` different plain words."""
+    slots = F.array(F.lit(_NUMBER), F.lit(_NAME), F.lit(_UNIT))
+    return _once(template, lambda t: F.when(F.size(t) >= window, F.transform(
+        F.sequence(F.lit(1), F.size(t) - window + 1),
+        lambda i: F.size(F.array_except(F.slice(t, i, window), slots)) >= min_words)).otherwise(F.array().cast("array<boolean>")))
+
+
+def _whole_copies(docs: DataFrame, items: DataFrame, window: int, bound: bool) -> DataFrame | None:
+    """Documents that hold all words and numbers of an item in a row, or None if there is nothing to look for.
+
+    Documents are found by the hash of the item's first ``window`` words, or of all if it has fewer.
+    """
+    def words(text: str) -> Column:
+        return F.transform(_tokens(F.col(text)), _bare)
+
+    asked = items.select("item_id", words("text").alias("asked")).where(F.size("asked") > 0).distinct()
+    lengths = [r.n for r in asked.select(F.least(F.size("asked"), F.lit(window)).alias("n")).distinct().collect()]
+    if not lengths:
+        return None
+    opening = asked.select("item_id", "asked", F.xxhash64(F.slice("asked", 1, window)).alias("run"))
+    runs = docs.select("doc_id", F.explode(_once(words("text"), lambda t: F.array_distinct(F.flatten(F.array(*[
+        F.coalesce(_windows(t, n), F.array().cast("array<bigint>")) for n in lengths]))))).alias("run"))
+    found = runs.join(F.broadcast(opening) if bound else opening, "run").select("doc_id", "item_id", "asked").distinct()
+
+    def places(found: Column) -> Column:
+        return F.when(F.size(found) >= F.size("asked"), F.filter(
+            F.sequence(F.lit(1), F.size(found) - F.size("asked") + 1),
+            lambda i: F.slice(found, i, F.size("asked")) == F.col("asked")))
+
+    return (found.join(docs.select("doc_id", "text"), "doc_id")
+            .select("doc_id", "item_id", F.size("asked").alias("words"), _once(words("text"), places).alias("places"))
+            .where(F.size("places") > 0)
+            .select("doc_id", "item_id", F.size("places").cast("long").alias("n_windows"), (F.col("places")[0] - 1).alias("start"),
+                    "words", F.lit(False).alias("reparameterised")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: int = 5) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
@@ -63,18 +100,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
     item_id, n_windows`` (runs that match), ``start`` and ``words`` (place in
     the document, in words and numbers) and ``reparameterised`` (whether slot
     values differ). Runs with fewer than ``min_words`` different plain words
-    identify nothing, so items shorter than that or than ``window`` are never
-    found. Null ids and texts match nothing.
+    identify nothing. Items without any other run, such as short questions, are
+    found where all their words and numbers stand in a row, and each such place
+    counts as one run. Null ids and texts match nothing.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = items.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates()
     bound = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] <= BROADCAST_BYTES
 
     slots = F.array(F.lit(_NUMBER), F.lit(_NAME), F.lit(_UNIT))
-    template = items.select("item_id", _template(_tokens(F.col("text"))).alias("template"))
-    sought = (template.select("item_id", "template", F.posexplode(_windows(F.col("template"), window)).alias("item_at", "run"))
-              .where(F.size(F.array_except(F.slice("template", F.col("item_at") + 1, window), slots)) >= min_words)
-              .select("item_id", "item_at", "run"))
+    template = _template(_tokens(F.col("text")))
+    items = items.withColumn("tells", _tells(template, window, min_words))
+    sought = (items.select("item_id", "tells", F.posexplode(_windows(template, window)).alias("item_at", "run"))
+              .where(F.col("tells")[F.col("item_at")]).select("item_id", "item_at", "run"))
     runs = docs.select("doc_id", F.posexplode(_windows(_template(_tokens(F.col("text"))), window)).alias("at", "run"))
     # Where an item stands in a document, all its runs have the same shift.
     found = (runs.join(F.broadcast(sought) if bound else sought, "run")
@@ -105,16 +143,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
                .select("doc_id", "item_id", "shift", F.inline(_once(_once(_once(sides, pairs), filled), passages))))
     # Each value asked for must have one counterpart in a series; runs that repeat the item's own values always do.
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: F.struct(p["kind"], p["asked"]))))
-    return (aligned.groupBy("doc_id", "item_id", "shift", "changed", "series")
-            .agg(F.count("*").alias("n_windows"), F.min("at").alias("first"), F.max("at").alias("last"),
-                 F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-            .where(consistent)
-            .groupBy("doc_id", "item_id", "shift")
-            .agg(F.sum("n_windows").alias("n_windows"), F.min("first").alias("first"), F.max("last").alias("last"),
-                 F.max("changed").alias("changed"))
-            .groupBy("doc_id", "item_id")
-            .agg(F.sum("n_windows").alias("n_windows"), F.min(F.col("first") + F.col("shift")).alias("start"),
-                 F.max(F.col("last") - F.col("first") + window).alias("words"), F.max("changed").alias("reparameterised")))
+    leaks = (aligned.groupBy("doc_id", "item_id", "shift", "changed", "series")
+             .agg(F.count("*").alias("n_windows"), F.min("at").alias("first"), F.max("at").alias("last"),
+                  F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+             .where(consistent)
+             .groupBy("doc_id", "item_id", "shift")
+             .agg(F.sum("n_windows").alias("n_windows"), (F.min("first") + F.col("shift")).alias("start"),
+                  (F.max("last") - F.min("first") + window).alias("words"), F.max("changed").alias("reparameterised"))
+             .drop("shift"))
+    copies = _whole_copies(docs, items.where(~F.exists("tells", lambda t: t)), window, bound)
+    return ((leaks if copies is None else leaks.unionByName(copies)).groupBy("doc_id", "item_id")
+            .agg(F.sum("n_windows").alias("n_windows"), F.min("start").alias("start"), F.max("words").alias("words"),
+                 F.max("reparameterised").alias("reparameterised")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

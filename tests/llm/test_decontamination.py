@@ -34,9 +34,16 @@ def test_part_of_an_item_is_found(spark, documents):
     assert set(leaks(spark, documents, [f"x y {half} z", " ".join(OTHER.split()[:6])])) == {(0, 2)}
 
 
+def test_items_without_a_telling_run_are_found_whole(spark, documents):
+    short, numbers = "What is the capital of France?", " ".join(f"{i} Anna" for i in range(20))
+    texts = [f"They asked: {short.lower()} Nobody knew.", "What is the capital of Spain?", f"So {numbers} it ends", numbers[:-9]]
+    found = leaks(spark, documents, texts, [(1, short), (2, numbers), (3, OTHER)])
+    assert {k: (r.start, r.words) for k, r in found.items()} == {(0, 1): (2, 6), (2, 2): (1, 40)}
+
+
 def test_odd_rows(spark, documents):
     numbers = " ".join(str(i) for i in range(60))
     items = [(1, QUESTION), (1, QUESTION), (3, None), (4, ""), (5, "Too short"), (6, numbers), (None, OTHER)]
-    assert set(leaks(spark, documents, [None, "", numbers, QUESTION, QUESTION, "ok " * 9000], items)) == {(3, 1), (4, 1)}
+    assert set(leaks(spark, documents, [None, "", numbers, QUESTION, QUESTION, "ok " * 9000], items)) == {(2, 6), (3, 1), (4, 1)}
     assert leaks(spark, documents, []) == {}
     assert leaks(spark, documents, [QUESTION], []) == {}
