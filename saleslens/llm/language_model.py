@@ -1,16 +1,17 @@
 """Score texts with a bigram model that grows with the corpus it is counted on.
 
 A word's probability after another is its count there, smoothed by the word's
-overall frequency.  The ``CONTEXTS`` most frequent words are contexts of their
-own; all others share one.
+overall frequency.  Every word is a context of its own.
 
 The model is never in one place.  Documents are dealt into blocks, and each
 block sends its distinct bigrams once to the shards that hold them, with their
 training counts.  A shard builds a trie of what it received: Elias-Fano coded
 words, pointers to their contexts and the contexts themselves, beside
-quantised log probabilities.  It answers every block's bigrams by successor
-search below the word, and the block adds up its documents' scores.  Bigrams of a
-frequent word are spread over all shards by their context.
+quantised logarithms of the smoothed counts.  It answers every block's bigrams by
+successor search below the word.  The block divides by how often each context was
+seen, which it knows from the answers since a context is a word of the same text,
+and adds up its documents' scores.  Bigrams of a word that would fill much of a
+shard are spread over all shards by their context.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from saleslens.llm.elias_fano import EliasFano, mapped
 from saleslens.llm.tables import read_table, stored
 from saleslens.llm.words import split_words, text_slices
 
-CONTEXTS = 30_000
+SPREAD = 16             # words with more than this part of a shard's share of the tokens are spread
 BLOCK_BYTES = 4 << 20
 SMOOTHING = 300.0       # weight of the overall frequency, in words seen after a context
 STEP = 2048             # quantised values to a power of ten
 END = np.uint64(1)      # stands for the end of a text
 
-_ASKED = "shard int, block int, words array<long>, contexts array<int>, counts array<int>"
-_ANSWERS = "shard int, block int, seen array<long>, codes array<int>"
+_ASKED = "shard int, block int, words array<long>, sizes array<int>, contexts array<long>, counts array<int>"
+_ANSWERS = "shard int, block int, seen array<long>, codes array<short>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -52,12 +53,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Frequent:
-    """The most frequent words with their counts, and the totals over all words."""
+    """The words whose bigrams are spread over all shards, with their counts, and the totals over all words."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, shards: int):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        self.total, self.unseen, self.shards = total, total + distinct + 1, shards
+        self.unseen, self.shards = total + distinct + 1, shards
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """Numbers from 1 for frequent words, 0 for others."""
@@ -66,40 +67,58 @@ class Frequent:
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[place] == words, place + 1, 0)
 
-    def bigrams(self, words: np.ndarray):
-        """Distinct bigrams in a fixed order: word, context, shard, and which of them each token is."""
-        number = self.number(words)
-        context = np.r_[self.number(np.array([END])), number[:-1]]
-        order = np.lexsort((context, words))
-        new = np.r_[True, (np.diff(context[order]) != 0) | (words[order][1:] != words[order][:-1])]
-        which = np.empty(len(words), np.int64)
-        which[order] = np.cumsum(new) - 1
-        first = order[new]
-        spread = np.where(number[first] > 0, context[first], 0)
-        shard = ((words[first] >> np.uint64(32)).astype(np.int64) + spread) % self.shards
-        return words[first], context[first], shard, which
+
+class Bigrams:
+    """Distinct bigrams of a block, ordered by shard, word and context.
+
+    ``names`` are the block's words; ``word`` and ``context`` are places in
+    them. ``which`` has the bigram of each token, ``heads`` the first bigram of
+    each word in a shard.
+    """
+
+    def __init__(self, words: np.ndarray, frequent: Frequent):
+        self.names, name = np.unique(words, return_inverse=True)
+        size = len(self.names)
+        # The last token is the end of a text, as is what stands before the first.
+        pairs, which = np.unique(name * size + np.roll(name, 1), return_inverse=True)
+        word, context = pairs // size, pairs % size
+        high = (self.names >> np.uint64(32)).astype(np.int64)
+        shard = (high[word] + np.where(frequent.number(self.names)[word] > 0, high[context], 0)) % frequent.shards
+        order = np.argsort(shard, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.word, self.context, self.shard, self.which = word[order], context[order], shard[order], place[which]
+        self.heads = np.flatnonzero(np.r_[True, (np.diff(self.word) != 0) | (np.diff(self.shard) != 0)])
+
+
+def _lists(cuts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(values))
 
 
 def _ask(frequent: Frequent):
     def run(table: pa.Table) -> pa.Table:
         text, words = _tokens(table.column("text").combine_chunks())
-        word, context, shard, which = frequent.bigrams(words)
+        found = Bigrams(words, frequent)
         trained = table.column("trained").to_numpy()[text]
-        counts = np.bincount(which[trained], minlength=len(word))
-        order = np.argsort(shard, kind="stable")
-        shards, first = np.unique(shard[order], return_index=True)
-        cuts = np.r_[first, len(order)].astype(np.int32)
-        lists = [pa.ListArray.from_arrays(cuts, pa.array(x[order].astype(k)))
-                 for x, k in ((word.view(np.int64), np.int64), (context, np.int32), (counts, np.int32))]
+        counts = np.bincount(found.which[trained], minlength=len(found.word))
+        shards, first = np.unique(found.shard, return_index=True)
+        cuts = np.r_[first, len(found.word)]
+        heads = np.searchsorted(found.heads, cuts)
+        names = found.names.view(np.int64)
         return pa.table([pa.array(shards.astype(np.int32)), pa.array(np.full(len(shards), table.column("block")[0].as_py(), np.int32)),
-                         *lists], names=["shard", "block", "words", "contexts", "counts"])
+                         _lists(heads, names[found.word[found.heads]]),
+                         _lists(heads, np.diff(np.r_[found.heads, len(found.word)]).astype(np.int32)),
+                         _lists(cuts, names[found.context]), _lists(cuts, counts.astype(np.int32))],
+                        names=["shard", "block", "words", "sizes", "contexts", "counts"])
     return run
 
 
 class Trie:
-    """Bigrams of one shard: words, the range of contexts below each, and a coded probability for each pair."""
+    """Bigrams of one shard: words, the range of contexts below each, and a coded smoothed count for each pair."""
 
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, frequent: Frequent, totals: np.ndarray):
+    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, frequent: Frequent):
+        names, contexts = np.unique(contexts, return_inverse=True)
+        self.names = EliasFano(names)
         order = np.lexsort((contexts, words))
         words, contexts, counts = words[order], contexts[order], counts[order]
         new = np.flatnonzero(np.r_[True, (np.diff(contexts) != 0) | (words[1:] != words[:-1])])
@@ -108,52 +127,55 @@ class Trie:
         heads = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
         self.words = EliasFano(words[heads])
         self.pointers = EliasFano(heads.astype(np.uint64))
-        self._width = np.uint64(len(totals))
-        node = np.repeat(np.arange(len(heads), dtype=np.uint64), np.diff(np.r_[heads, len(words)]))
+        self._width = np.uint64(len(names))
+        sizes = np.diff(np.r_[heads, len(words)])
+        node = np.repeat(np.arange(len(heads), dtype=np.uint64), sizes)
         self.contexts = EliasFano(node * self._width + contexts.astype(np.uint64))
         number = frequent.number(words[heads])
         seen = np.add.reduceat(counts, heads)
         if len(frequent.counts):  # other shards have a part of a frequent word's bigrams
             seen = np.where(number > 0, frequent.counts[np.maximum(number, 1) - 1], seen)
         self.seen = mapped(seen)
-        overall = (np.repeat(seen, np.diff(np.r_[heads, len(words)])) + 1) / frequent.unseen
-        likely = (counts + SMOOTHING * overall) / (totals[contexts] + SMOOTHING)
-        self.codes = mapped(np.minimum(np.round(-np.log10(likely) * STEP), 65_535).astype(np.uint16))
+        smoothed = counts * (frequent.unseen / SMOOTHING) + np.repeat(seen, sizes) + 1
+        self.codes = mapped(np.minimum(np.round(np.log10(smoothed) * STEP), 65_535).astype(np.uint16))
 
-    def look_up(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each word and coded probability of each bigram, all of which the trie holds."""
+    def look_up(self, words: np.ndarray, sizes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each word and code of each of its ``sizes`` bigrams, all of which the trie holds."""
         node = self.words.successor(words)
-        place = self.contexts.successor(node.astype(np.uint64) * self._width + contexts.astype(np.uint64))
+        below = np.repeat(node, sizes).astype(np.uint64) * self._width
+        place = self.contexts.successor(below + self.names.successor(contexts).astype(np.uint64))
         return self.seen[node], self.codes[place]
 
 
-def _answer(frequent: Frequent, totals: np.ndarray):
+def _answer(frequent: Frequent):
     def run(table: pa.Table) -> pa.Table:
-        words, contexts, counts = (table.column(c).combine_chunks() for c in ("words", "contexts", "counts"))
-        cuts = np.r_[0, np.cumsum([len(x) for x in words])].astype(np.int32)
-        words, contexts, counts = (x.flatten().to_numpy() for x in (words, contexts, counts))
-        words = words.view(np.uint64)
-        seen, codes = Trie(words, contexts, counts.astype(np.int64), frequent, totals).look_up(words, contexts)
-        return pa.table([table.column("shard"), table.column("block"), pa.ListArray.from_arrays(cuts, pa.array(seen.astype(np.int64))),
-                         pa.ListArray.from_arrays(cuts, pa.array(codes.astype(np.int32)))], names=["shard", "block", "seen", "codes"])
+        lists = [table.column(c).combine_chunks() for c in ("words", "sizes", "contexts", "counts")]
+        heads, cuts = (np.r_[0, np.cumsum(x.value_lengths().to_numpy())] for x in (lists[0], lists[2]))
+        words, sizes, contexts, counts = (x.flatten().to_numpy() for x in lists)
+        words, contexts = words.view(np.uint64), contexts.view(np.uint64)
+        seen, codes = Trie(np.repeat(words, sizes), contexts, counts.astype(np.int64), frequent).look_up(words, sizes, contexts)
+        return pa.table([table.column("shard"), table.column("block"), _lists(heads, np.asarray(seen, np.int64)),
+                         _lists(cuts, np.asarray(codes).view(np.int16))], names=["shard", "block", "seen", "codes"])
     return run
 
 
 def _add_up(frequent: Frequent):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         text, words = _tokens(docs.column("text").combine_chunks())
-        word, _, shard, which = frequent.bigrams(words)
-        seen, codes = np.empty(len(word), np.int64), np.empty(len(word), np.int64)
-        order = np.argsort(shard, kind="stable")
+        found = Bigrams(words, frequent)
         answers = answers.sort_by("shard")
-        seen[order] = answers.column("seen").combine_chunks().flatten().to_numpy()
-        codes[order] = answers.column("codes").combine_chunks().flatten().to_numpy()
+        seen = np.empty(len(found.names), np.int64)
+        seen[found.word[found.heads]] = answers.column("seen").combine_chunks().flatten().to_numpy()
+        codes = answers.column("codes").combine_chunks().flatten().to_numpy().view(np.uint16)
         n = docs.num_rows
+        word = found.word[found.which]
         base = np.log10((seen + 1) / frequent.unseen)
+        # What follows a word is counted as often as the word.
+        score = codes / STEP + np.log10(SMOOTHING / frequent.unseen) - np.log10(seen + SMOOTHING)[found.context]
         return pa.table([docs.column("doc_id"), pa.array(np.bincount(text, minlength=n)),
-                         pa.array(np.bincount(text, seen[which] > 0, n).astype(np.int64)),
-                         pa.array(np.bincount(text, base[which], n)),
-                         pa.array(np.bincount(text, -codes[which] / STEP, n))],
+                         pa.array(np.bincount(text, seen[word] > 0, n).astype(np.int64)),
+                         pa.array(np.bincount(text, base[word], n)),
+                         pa.array(np.bincount(text, score[found.which], n))],
                         names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run
 
@@ -174,18 +196,16 @@ def score_texts(docs: DataFrame, trained: Column) -> DataFrame:
 
     counts = stored(docs.where("trained").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
+    top = counts.where(F.col("n") * (SPREAD * shards) > total).collect()  # fewer than SPREAD for each shard
     frequent = Frequent(np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], np.int64),
                         total, distinct, shards)
-    # What follows a word is counted as often as the word; the rest follows words that are not frequent.
-    totals = np.r_[total - frequent.counts.sum(), frequent.counts].astype(float)
-    model = spark.sparkContext.broadcast((frequent, totals))
+    model = spark.sparkContext.broadcast(frequent)
 
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(model.value[0])(t), _ASKED)
-    answers = asked.groupBy("shard").applyInArrow(lambda t: _answer(*model.value)(t), _ANSWERS)
+    asked = dealt.groupBy("block").applyInArrow(lambda t: _ask(model.value)(t), _ASKED)
+    answers = asked.groupBy("shard").applyInArrow(lambda t: _answer(model.value)(t), _ANSWERS)
     return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(lambda d, a: _add_up(model.value[0])(d, a), _SCORES)
+            .applyInArrow(lambda d, a: _add_up(model.value)(d, a), _SCORES)
             .withColumn("train_tokens", F.lit(total).cast("long")))
 
 

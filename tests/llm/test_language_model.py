@@ -36,7 +36,6 @@ def test_scores_match_brute_force(documents, monkeypatch):
     assert len(got) == len(texts)
     for i, own in enumerate(tokens):
         base = [(single[w] + 1) / (total + len(single) + 1) for w in own]
-        # A word that training never saw is no frequent context; it shares the one whose count is 0 here.
         after = [(double[u, w] + SMOOTHING * b) / (single[u] + SMOOTHING) for u, w, b in zip([None] + own, own, base)]
         assert (got[i].n_tokens, got[i].train_tokens) == (len(own), total)
         assert got[i].n_known == sum(single[w] > 0 for w in own)
@@ -44,6 +43,15 @@ def test_scores_match_brute_force(documents, monkeypatch):
         assert abs(got[i].score - sum(map(math.log10, after))) <= len(own) / language_model.STEP
 
 
+def test_rare_words_are_contexts_of_their_own(documents):
+    """Each of 40,000 words is followed by its own other word, so that pair is likelier than one with the next."""
+    pairs = [f"a{i} b{i}" for i in range(40_000)]
+    texts = [" ".join(pairs[i:i + 400]) for i in range(0, len(pairs), 400)]
+    texts += pairs[:30] + [f"a{i} b{i + 1}" for i in range(30)]
+    score = {r.doc_id: r.score for r in score_texts(documents(texts), F.col("doc_id") < 100).collect()}
+    assert all(score[100 + i] > score[130 + i] + 1 for i in range(30))
+
+
 def test_held_out_texts_are_likelier_than_by_word_frequency(spark):
     row = document_scores(spark, data_dir("sf0.01")).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert row[0] > row[1]
