@@ -5,7 +5,9 @@ stands in the text.  A ProbMinHash signature draws, for every run, the events
 of a Poisson process whose rate is the run's weight; each event picks a
 register, which keeps the run that came first.  A run stops as soon as its
 next event is later than all registers' own.  Two signatures agree in a
-register with the probability Jaccard similarity of their texts.
+register with the probability Jaccard similarity of their texts.  A text that
+repeats runs has a second signature in which every run weighs the same, so that
+texts whose sets of runs are similar meet however often each repeats its own.
 
 Signatures are cut into bands.  Documents that share a band are candidates,
 and candidates are verified on their sets of runs:
@@ -87,6 +89,16 @@ def bitmaps(text: np.ndarray, run: np.ndarray, texts: int) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
+def band_keys(text: np.ndarray, run: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """One key for each band of each text's signature."""
+    bands = signatures(text, run, weight, texts, BANDS * BAND_REGISTERS).reshape(texts, BANDS, BAND_REGISTERS)
+    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
+    with np.errstate(over="ignore"):
+        for j in range(BAND_REGISTERS):
+            key = mix(key * _STEP + bands[:, :, j])
+    return key
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -96,19 +108,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(full):
                 continue
             text = np.searchsorted(full, text)
-            winner = signatures(text, run, count.astype(float), len(full), BANDS * BAND_REGISTERS)
-            bands = winner.reshape(len(full), BANDS, BAND_REGISTERS)
-            key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
-            with np.errstate(over="ignore"):
-                for j in range(BAND_REGISTERS):
-                    key = mix(key * _STEP + bands[:, :, j])
+            weighted = band_keys(text, run, count.astype(float), len(full))
+            even = weighted.copy()  # without repeated runs both signatures are the same
+            repeating = np.unique(text[count > 1])
+            if len(repeating):
+                own = np.isin(text, repeating)
+                even[repeating] = band_keys(np.searchsorted(repeating, text[own]), run[own], np.ones(own.sum()), len(repeating))
+            differs = np.hstack([np.ones(even.shape, bool), even != weighted])
+            key = np.hstack([weighted, even])[differs]
             run = (run >> np.uint64(32)).astype(np.uint32)
             bitmap = bitmaps(text, run, len(full))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(full)), pa.array(sizes[full].astype(np.int32)),
                  pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes[full])].astype(np.int32),
                                           run.view(np.int32)),
-                 pa.ListArray.from_arrays(np.arange(0, key.size + 1, BANDS, dtype=np.int32), key.reshape(-1).view(np.int64)),
+                 pa.ListArray.from_arrays(np.r_[0, np.cumsum(differs.sum(axis=1))].astype(np.int32), key.view(np.int64)),
                  pa.ListArray.from_arrays(np.arange(0, bitmap.size + 1, BITMAP_LONGS, dtype=np.int32), bitmap.reshape(-1))],
                 names=["doc_id", "n_runs", "runs", "bands", "bitmap"])
 

@@ -46,6 +46,14 @@ def test_groups_match_brute_force(documents):
     assert grouped(documents, rows) == brute_force(rows)
 
 
+def test_copies_that_repeat_a_passage_are_grouped(documents):
+    rows = []
+    for i in range(10):
+        words, passage = (" ".join(f"{k}{i}x{j}" for j in range(n)) for k, n in (("w", 100), ("p", 20)))
+        rows += [(2 * i, f"{words} {passage}"), (2 * i + 1, " ".join([words] + [passage] * 50))]
+    assert grouped(documents, rows) == {d: d // 2 * 2 for d, _ in rows}
+
+
 def test_odd_rows(documents):
     text = "one two three four five six seven"
     rows = [(1, None), (2, ""), (3, " "), (4, text), (5, text), (6, "one"), (7, "one"), (8, "é"), (9, "x " * 70_000)]
