@@ -146,14 +146,15 @@ def _verified(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFr
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The group of every document: ``doc_id, group_id, n_links``.
+    """The group of every document: ``doc_id, group_id, n_verified_links``.
 
     Two documents are linked if their texts are equal or their sets of
     five-word runs have a Jaccard similarity of ``threshold`` or more, and a
-    group is what links connect. ``group_id`` is its smallest id. ``n_links``
-    counts the verified links of the document, or of the first copy of its
-    text. Texts without a word and rows without an id stay alone; rows that
-    share an id count as one document.
+    group is what links connect. ``group_id`` is its smallest id.
+    ``n_verified_links`` counts the links of the document, or of the first copy
+    of its text, that were verified to form the group; in a large group that is
+    a part of all its links. Texts without a word and rows without an id stay
+    alone; rows that share an id count as one document.
     """
     docs = docs.select("doc_id", "text")
     keyed = (docs.where("doc_id is not null and text is not null")
@@ -185,11 +186,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not late.isEmpty():
         links = stored(links.union(late).distinct(), "links")
         groups = connected_components(late.union(groups.select("component", "node")))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_verified_links"))
     return (docs.select("doc_id").join(copies, "doc_id", "left")
             .join(groups.join(ends, "node").withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.coalesce("component", "first", "doc_id").alias("group_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+                    F.coalesce("n_verified_links", F.lit(0)).cast("long").alias("n_verified_links")))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

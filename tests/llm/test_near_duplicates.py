@@ -59,6 +59,7 @@ def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, " "), (4, text), (5, text), (6, "one"), (7, "one"), (8, "é"), (9, "x " * 70_000)]
     assert grouped(documents, rows) == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8, 9: 9}
     assert grouped(documents, []) == {}
+    assert near_duplicate_groups(documents(rows)).columns == ["doc_id", "group_id", "n_verified_links"]
     assert near_duplicate_groups(documents([(None, text), (1, text), (1, text)])).count() == 3
 
 
