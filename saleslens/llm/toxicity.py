@@ -239,10 +239,20 @@ def score_toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
     return docs.withColumn("toxicity", score("text"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a toxicity label whose id falls in the training folds (three of four)."""
-    return (docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-            .where(~held_out()))
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``sample_rows`` labelled documents of the training folds (three of four ids), or all if there are fewer.
+
+    They are chosen from ids and labels alone, those with the lowest hashes.
+    Only their ids meet the texts, so that neither the join nor what
+    ``fit_scorer`` collects grows with the number of documents.
+    """
+    place = F.xxhash64("doc_id")
+    known = (labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Hashes are spread evenly, so this share of them holds at least sample_rows ids, but for one case in a million.
+    share = (sample_rows + 5 * sample_rows ** 0.5 + 10) / max(1, known.count())
+    chosen = known if share >= 1 else known.where(place < int(share * 2**64) - 2**63)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def held_out():

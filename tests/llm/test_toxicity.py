@@ -56,3 +56,14 @@ def test_odd_rows(spark, documents, scorer):
     for rows in ([], [(1, "some text", 0)], [(1, "some text", 1), (2, None, 1), (3, "", None)]):
         plain = fit_scorer(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
         assert 0 <= plain("any text")["score"] <= 1
+
+
+def test_sample_is_chosen_by_lowest_hash(tables):
+    docs, labels = tables
+    rows = labelled_documents(docs, labels, sample_rows=300)
+    wanted = (docs.join(labels, "doc_id").where(~held_out() & F.col("toxic").isNotNull())
+              .orderBy(F.xxhash64("doc_id")).limit(300))
+    assert 300 <= rows.count() < 420
+    assert wanted.select("doc_id").exceptAll(rows.select("doc_id")).isEmpty()
+    assert labelled_documents(docs, labels, sample_rows=10**6).count() == docs.join(labels, "doc_id").where(
+        ~held_out() & F.col("toxic").isNotNull()).count()
