@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from saleslens.llm.tables import read_table, stored
 
 LIMIT = 1 << 27       # larger components are cut to this, so that squared distances fit in 64 bits
-SLICE = 1 << 13       # vectors compared at a time
+SLICE = 1 << 12       # vectors compared at a time
 BITS = 5
 
 
@@ -115,7 +115,9 @@ class Search:
 
     def __init__(self, cells: Cells, centroids: np.ndarray, bits: int):
         self.centroids, self.bits = centroids, bits
-        self.bounds = cells.bounds(centroids)
+        bounds = cells.bounds(centroids)
+        # Half the memory traffic where the sums fit.
+        self.bounds = bounds.astype(np.int32) if bounds.max(axis=(1, 2)).sum() < 2**31 else bounds
         self.compared = 0     # distances calculated from full vectors
 
     def nearest(self, packed: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -124,7 +126,7 @@ class Search:
         for at in range(0, len(packed), SLICE):
             part = slice(at, at + SLICE)
             numbers = unpack(packed[part], dimensions, self.bits)
-            bounds = np.zeros((len(numbers), 2 * count), np.int64)
+            bounds = np.zeros((len(numbers), 2 * count), self.bounds.dtype)
             for table, own in zip(self.bounds, numbers.T):
                 bounds += table[own]
             open_ = bounds[:, :count] <= bounds[:, count:].min(axis=1, keepdims=True)

@@ -13,10 +13,12 @@ def total_before(rows: DataFrame, group: str, block: str, order: list[str], valu
     order; inside a part, ``order`` decides. Only the parts' totals, one row
     for each part and group, are summed in one place. ``group`` is never null.
     """
-    earlier = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    parts = (rows.groupBy(group, block).agg(F.sum(value).alias("_part"))
-             .select(group, block, F.coalesce(F.sum("_part").over(earlier), F.lit(0)).alias("_parts_before")))
-    inside = Window.partitionBy(group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (rows.join(parts, [group, block])
+    # One key of both columns: with two, Spark may deal the rows out by group alone.
+    part = rows.withColumn("_part", F.struct(group, block))
+    earlier = Window.partitionBy(f"_part.{group}").orderBy(f"_part.{block}").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (part.groupBy("_part").agg(F.sum(value).alias("_total"))
+             .select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_parts_before")))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (part.join(parts, "_part")
             .withColumn(name, F.col("_parts_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .drop("_parts_before"))
+            .drop("_part", "_parts_before"))
