@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import calendar as cal
-from .operators import approx, clean, features, insights, model, profile, reports, sequence, trends
-from .plans import export, file_load, merge, prepare, refresh
+from .operators import (approx, baskets, clean, features, forecast, insights, labels, model, profile, promotions, reports,
+                        sequence, targets, trends)
+from .plans import dashboard, export, file_load, merge, prepare, refresh
 from .plans import requests as requests_plan
 from .session import checkpoint_dir
 from .sources import csv_drops, report_store, tables
@@ -384,6 +385,31 @@ def revenue_shares(spark, data_dir):
                                    reports.return_reasons(ls))
 
 
+def products_bought_together(spark, data_dir):
+    """Every pair of products held by one order, with its orders and lift."""
+    return baskets.products_bought_together(raw_lines(spark, data_dir))
+
+
+def label_variants(spark, data_dir):
+    """Different spellings of one label in each label column, with the one to keep."""
+    return labels.label_variants(dedup_lines(spark, data_dir))
+
+
+def revenue_forecast(spark, data_dir):
+    """Monthly revenue per category: the last year against its forecast, and the coming year."""
+    return forecast.revenue_forecast(lines(spark, data_dir))
+
+
+def watch_metrics(spark, data_dir):
+    """Five watched metrics per month against their targets."""
+    return targets.watch_metrics(lines(spark, data_dir, RATING))
+
+
+def promotion_attribution(spark, data_dir):
+    """What each promotion's lines brought beyond comparable lines without one."""
+    return promotions.promotion_attribution(dedup_lines(spark, data_dir))
+
+
 # -- dashboard requests -----------------------------------------------------------------
 
 def _requests(spark, data_dir):
@@ -529,20 +555,29 @@ def incremental_clean_refresh(spark, data_dir, increments: int = 2):
     The drops are merged in ``increments`` slices of the arrival sequence;
     each refresh rebuilds only the customer buckets it touches.
     """
-    work = _work_dir(spark, "refresh")
-    refresher = refresh.CleanTableRefresher(spark, work, buckets=16)
+    refresher = refresh.CleanTableRefresher(spark, _work_dir(spark, "refresh"), buckets=16)
     refresher.build(raw_lines(spark, data_dir))
     order_files = tables.read_order_files(spark, data_dir)
     inventory = file_load.file_inventory(order_files)
     total = inventory.count()
-    size = max(1, -(-total // increments))
-    for i in range(increments):
-        files = inventory.filter((F.col("load_seq") > i * size) & (F.col("load_seq") <= (i + 1) * size))
-        drops = order_files.join(files.select("file_name"), "file_name", "left_semi")
-        refresher.refresh(csv_drops.ingest(drops))
+    for i in range(1, increments + 1):
+        arrived = inventory.filter(F.col("load_seq") * increments <= i * total)
+        refresher.refresh_files(order_files.join(arrived.select("file_name"), "file_name", "left_semi"))
     return refresher.clean().drop("_bucket")
 
 
+def refresh_dashboard(spark, data_dir, buckets: int = 16):
+    """Merge the drops into the stored line tables and publish every report computed from them.
+
+    ``buckets`` should grow with the lines, so that a bucket stays a few hundred megabytes.
+    """
+    refresher = refresh.CleanTableRefresher(spark, _work_dir(spark, "dashboard"), buckets)
+    refresher.build(raw_lines(spark, data_dir))
+    board = dashboard.Dashboard(refresher)
+    board.refresh(tables.read_order_files(spark, data_dir))
+    return board.measures()
+
+
 def export_dashboard_reports(spark, data_dir):
     """Write the eleven dashboard datasets as JSON; returns each dataset's path and record count."""
     out = _work_dir(spark, "dashboard")
@@ -550,10 +585,10 @@ def export_dashboard_reports(spark, data_dir):
 
 
 def load_stored_report(spark, data_dir, name: str = "category_performance"):
-    """Export the dashboard datasets, then read one back by name with its declared schema."""
+    """Export a dashboard dataset, then read it back by name with its declared schema."""
     out = _work_dir(spark, "dashboard")
     ls = lines(spark, data_dir, AGE, DAYS, RATING)
-    export.export_dashboard(spark, ls, out)
+    export.export_dashboard(spark, ls, out, [name])
     return report_store.read_report(spark, out, name, export.report_schema(spark, ls, name))
 
 

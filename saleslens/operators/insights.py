@@ -64,9 +64,17 @@ def subcategory_share(df: DataFrame) -> DataFrame:
 
 
 def country_rollup(df: DataFrame) -> DataFrame:
-    """Region, country and grand-total revenue in one rollup, each with its share."""
-    agg = df.rollup("Country", "Region").agg(F.sum("Sales_Amount").alias("_rev"),
-                                              F.grouping_id().alias("_gid"))
+    """Region, country and grand-total revenue, each with its share; no lines give a total of 0.
+
+    Sums add up, so the upper levels come from the few region rows.
+    """
+    regions = df.groupBy("Country", "Region").agg(F.sum("Sales_Amount").alias("_rev"))
+    nothing = F.lit(None).cast("string")
+    agg = (regions.withColumn("_gid", F.lit(0))
+           .unionByName(regions.groupBy("Country").agg(F.sum("_rev").alias("_rev"))
+                        .withColumns({"Region": nothing, "_gid": F.lit(1)}))
+           .unionByName(regions.agg(F.sum("_rev").alias("_rev"))
+                        .withColumns({"Country": nothing, "Region": nothing, "_gid": F.lit(3)})))
     level = F.when(F.col("_gid") == 0, "region").when(F.col("_gid") == 1, "country").otherwise("total")
     total = F.max(F.when(F.col("_gid") == 3, F.col("_rev"))).over(_all())
     return agg.select(level.alias("level"), "Country", "Region",
@@ -102,11 +110,10 @@ def age_cohort_share(df: DataFrame) -> DataFrame:
 
 def order_economics(df: DataFrame) -> DataFrame:
     """Per channel and overall: orders, lines, revenue, AOV, order share, lines per order."""
-    agg = df.rollup("Sales_Channel").agg(
-        F.countDistinct("Order_ID").alias("orders_count"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("Sales_Amount").alias("_rev"),
-        F.grouping_id().alias("_gid"))
+    measures = (F.countDistinct("Order_ID").alias("orders_count"), F.count(F.lit(1)).alias("lines"),
+                F.sum("Sales_Amount").alias("_rev"))
+    overall = df.agg(*measures).withColumns({"Sales_Channel": F.lit(None).cast("string"), "_gid": F.lit(1)})
+    agg = df.groupBy("Sales_Channel").agg(*measures).withColumn("_gid", F.lit(0)).unionByName(overall)
     all_orders = F.max(F.when(F.col("_gid") == 1, F.col("orders_count"))).over(_all())
     rev = F.coalesce(F.col("_rev"), F.lit(0))
     return agg.select(

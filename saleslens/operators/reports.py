@@ -112,7 +112,7 @@ def _finish_monthly(agg: DataFrame, by) -> DataFrame:
         F.col("_orders").cast("long").alias("orders_count"),
         F.col("_customers").cast("long").alias("customers_count"),
         _units().alias("units_sold"),
-        ratio("_rating_sum", "_rating_n", zero=None).alias("avg_rating"),
+        ratio("_rating_sum", "_rating_n").alias("avg_rating"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
     ).orderBy(*[F.col(k).asc_nulls_first() for k in list(by) + ["Order_Year", "Order_Month"]])
 
@@ -151,7 +151,7 @@ def _finish_subcategories(agg: DataFrame, by) -> DataFrame:
         *by, "Product_Category", "Product_Subcategory",
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
         _units().alias("units_sold"),
-        ratio("_price_sum", "_price_n", zero=None).alias("avg_unit_price"),
+        ratio("_price_sum", "_price_n").alias("avg_unit_price"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
         F.col("_rev"),
     ).orderBy(*by, F.col("Product_Category").asc_nulls_last(), F.col("_rev").desc(),
@@ -197,7 +197,7 @@ def _finish_channels(agg: DataFrame, by) -> DataFrame:
         *by, "Sales_Channel",
         money("_rev").alias("revenue"), money("_prof").alias("profit"),
         F.col("_orders").cast("long").alias("orders_count"),
-        ratio("_days_sum", "_days_n", zero=None).alias("avg_delivery_days"),
+        ratio("_days_sum", "_days_n").alias("avg_delivery_days"),
         _margin(F.col("_prof"), F.col("_rev")).alias("profit_margin_pct"),
         pct(F.col("_rev"), share_total).alias("pct_of_total_revenue"),
         F.col("_rev"),

@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table that may not have been written yet; then it has no rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales lines as exported: 36 columns, repeats included."""
     return read_table(spark, data_dir, "order_lines")

@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from ..functions.numeric import money
 from ..schema import ORDER_FILE_SCHEMA, ORDER_LINE_COLUMNS
 from ..session import checkpoint_dir
-from ..sources import csv_drops
+from ..sources import csv_drops, tables
 
 ID = "Transaction_ID"
 ARRIVAL = ("received_at", "file_name", "line_no")
@@ -51,12 +51,6 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class DropStream:
     """Deduplicating (and optionally lateness-checking) stream of drop lines."""
 
@@ -71,14 +65,11 @@ class DropStream:
 
     # -- committed state ------------------------------------------------------------------
     def progress(self) -> DataFrame:
-        p = self.path("progress")
-        if not _fs_exists(self.spark, p):
-            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(p)
+        return tables.read_if_present(self.spark, self.path("progress"), PROGRESS_SCHEMA)
 
     def committed(self, part: str) -> DataFrame | None:
         p = self.path(part)
-        if not _fs_exists(self.spark, p):
+        if not tables.path_exists(self.spark, p):
             return None
         done = self.progress().select("batch").distinct()
         return self.spark.read.parquet(p).join(F.broadcast(done), "batch", "left_semi")
