@@ -150,29 +150,29 @@ def _label_value(col: str):
 def label_group_totals(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Lines, revenue and revenue share of named label groups.
 
-    ``lines`` are deduplicated raw lines.  Each line is expanded to its
-    (column, cleaned value) pairs and matched against the label table with
-    a broadcast hash join, so the expansion is streamed inside each task and
-    only matches are shuffled.  The label table is a small configuration
-    table (a few rows per group) and is the broadcast side.  A line is
-    counted once per group even if several of the group's labels match.
+    ``lines`` are deduplicated raw lines. ``groups`` is configuration, a few
+    labels for each group, so it is read into the plan: each column that a group
+    names gets a lookup from label to groups. A line looks up its own labels,
+    counts once for every group found, and once for the total.
     """
-    groups = groups.select("group_name", "column_name", "label").distinct()
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _label_value(c).alias("value"))
-                      for c in lines.columns])
-    keyed = lines.select(F.monotonically_increasing_id().alias("_line"), "Sales_Amount",
-                         F.explode(pairs).alias("_kv"))
-    matches = keyed.join(
-        F.broadcast(groups),
-        (F.col("_kv.column_name") == groups.column_name) & (F.col("_kv.value") == groups.label))
-    per_group = (matches.select("group_name", "_line", "Sales_Amount").distinct()
-                 .groupBy("group_name").agg(F.count(F.lit(1)).alias("_lines"),
-                                            F.sum("Sales_Amount").alias("_rev")))
-    total = lines.agg(F.sum("Sales_Amount").alias("_total"))
-    names = groups.select("group_name").distinct()
-    out = names.join(per_group, "group_name", "left").crossJoin(F.broadcast(total))
+    rows = groups.select("group_name", "column_name", "label").distinct().collect()
+    names = sorted({r.group_name for r in rows})
+    lookups: dict[str, dict[str, list[int]]] = {}
+    for r in rows:
+        if r.column_name in lines.columns:
+            lookups.setdefault(r.column_name, {}).setdefault(r.label, []).append(names.index(r.group_name))
+    everything = F.array(F.lit(-1))
+    found = [everything]
+    for column, labels in lookups.items():
+        groups_of = F.create_map(*[x for label, own in labels.items()
+                                   for x in (F.lit(label), F.array(*map(F.lit, own)))])
+        found.append(F.coalesce(F.try_element_at(groups_of, _label_value(column)), F.array().cast("array<int>")))
+    totals = (lines.select("Sales_Amount", F.explode(F.array_distinct(F.concat(*found))).alias("_group"))
+              .groupBy("_group").agg(F.count("*").alias("_lines"), F.sum("Sales_Amount").alias("_rev")))
+    revenue = totals.where("_group = -1").agg(F.sum("_rev").alias("_total"))  # one row, also without lines
+    listed = lines.sparkSession.createDataFrame(list(enumerate(names)), "_group int, group_name string")
     rev = F.coalesce(F.col("_rev"), F.lit(0))
-    return out.select(
+    return listed.join(totals, "_group", "left").crossJoin(F.broadcast(revenue)).select(
         "group_name", F.coalesce(F.col("_lines"), F.lit(0)).cast("long").alias("lines"),
         money(rev).alias("revenue"), pct(rev, F.col("_total")).alias("share_of_revenue_pct"),
     ).orderBy("group_name")

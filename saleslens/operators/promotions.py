@@ -18,7 +18,7 @@ def _baseline(plain: DataFrame, keys: tuple[str, ...], level: int) -> DataFrame:
     stats = F.struct(F.avg(sales).alias("revenue"), F.avg(F.col("Profit").cast("double")).alias("profit"),
                      (F.var_samp(sales) / F.count("*")).alias("doubt"))
     found = plain.groupBy(*keys).agg(F.count("*").alias("_n"), stats.alias(f"_base{level}"))
-    return found.where(F.col("_n") >= (ENOUGH_LINES if keys else 1)).drop("_n")
+    return (found.where(F.col("_n") >= ENOUGH_LINES) if keys else found).drop("_n")
 
 
 def promotion_attribution(lines: DataFrame) -> DataFrame:
@@ -32,8 +32,9 @@ def promotion_attribution(lines: DataFrame) -> DataFrame:
     ``extra_revenue``: an effect of less than twice that may be chance.
 
     Codes that differ only in case or outer spaces are one campaign. Lines and
-    baselines meet as sums by group, never line by line. ``lines`` are
-    deduplicated.
+    baselines meet as sums by group, never line by line. If every line has a
+    code, there is nothing to compare with, and expectations are null.
+    ``lines`` are deduplicated.
     """
     code = F.upper(F.trim("Promotion_Code"))
     coded = lines.withColumn("code", F.when(code != "", code))

@@ -110,3 +110,18 @@ def test_kpis_of_no_lines_are_zeros(spark):
     assert len(row) == 1 and all(v == 0 for v in row[0])
     bundle = reports.fulfillment_summary(prepare.report_lines(empty)).collect()
     assert len(bundle) == 1 and all(v == [] for v in bundle[0])
+
+
+def test_overall_rows_and_empty_means(spark):
+    from saleslens.operators import insights
+    from saleslens.plans import prepare
+    from saleslens.schema import ORDER_LINE_SCHEMA
+    empty = prepare.report_lines(spark.createDataFrame([], ORDER_LINE_SCHEMA))
+    assert [tuple(r) for r in insights.country_rollup(empty).collect()] == [("total", None, None, 0.0, 0.0)]
+    assert [tuple(r) for r in insights.order_economics(empty).collect()] == [("all", None, 0, 0, 0.0, 0.0, 0.0, 0.0)]
+    # a made-up line without rating and delivery days, so that no median can fill them
+    line = {f.name: None for f in ORDER_LINE_SCHEMA.fields} | {
+        "Order_Date": datetime.date(2024, 3, 5), "Order_Year": 2024, "Sales_Amount": D("5.00"), "Sales_Channel": "Online"}
+    lines = prepare.report_lines(spark.createDataFrame([tuple(line.values())], ORDER_LINE_SCHEMA))
+    assert reports.monthly_trend(lines).first().avg_rating == 0.0
+    assert reports.channel_distribution(lines).first().avg_delivery_days == 0.0

@@ -1,5 +1,7 @@
 """Request validation, previous windows and per-request reports against direct filtering."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,28 @@ def test_cell_based_views_equal_line_pairing(spark, folder, name):
         want_df = spec.run(paired, rq.VIEW_KEYS)
     want = rows_of_spark(want_df.select(*rq.dataset_for_views(lines, rv, name).columns))
     assert same_rows(got, want)
+
+
+def test_served_kpis_hold_the_previous_window(spark):
+    d = data_dir("sf0.01")
+    served = {r.request_id: json.loads(r.payload) for r in jobs.serve_report_requests(spark, d)
+              .where("dataset = 'kpis' and status = 'ok'").collect()}
+    want = {r.request_id: r for r in jobs.request_kpis_with_previous(spark, d).collect()}
+    assert served.keys() == want.keys() and any(r.prev_start for r in want.values())
+    for i, r in want.items():
+        (kpis,) = served[i]
+        assert kpis["total_revenue"] == r.total_revenue and len(kpis) == 15 + bool(r.prev_start)
+        if r.prev_start:
+            assert kpis["previous"] == {
+                "total_revenue": r.prev_total_revenue, "total_profit": r.prev_total_profit,
+                "total_orders": r.prev_total_orders, "total_customers": r.prev_total_customers,
+                "range": [r.prev_start, r.prev_end]}
+
+
+def test_filter_values_lose_all_surrounding_white_space(spark):
+    # made-up values: no-break, thin and ideographic spaces, and a separator control
+    rows = [(1, None, "kpis", None, None, " Garden ", "　\x1cOnline \n"), (2, None, "kpis", None, None, " ", "a b")]
+    df = spark.createDataFrame(rows, "request_id long, requested_at timestamp_ntz, dataset string, "
+                                     "start_month string, end_month string, category string, channel string")
+    got = [(r.category, r.channel) for r in rq.validate_requests(df).orderBy("request_id").collect()]
+    assert got == [("Garden", "Online"), (None, "a b")]

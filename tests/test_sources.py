@@ -76,3 +76,21 @@ def test_single_filter_period_comparison(spark):
     direct = reports.kpi_summary(prev).first()
     assert (k.prev_total_revenue, k.prev_total_orders) == (direct.total_revenue, direct.total_orders)
     assert filters.kpi_trends(lines, flt).first().basis == "previous_period"
+
+
+def test_one_file_is_numbered_across_many_splits(spark, tmp_path):
+    lines = [["", "x" * (i % 90), f'{i},"é",\r'][i % 3] for i in range(5000)]
+    (tmp_path / "large.csv").write_bytes(("\n".join(lines) + "\n").encode())
+    (tmp_path / "small.csv").write_bytes("only\n\nthree".encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        read = csv_files.read_drop_files(spark, str(tmp_path))
+        rows = read.collect()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {name: [r.line for r in sorted(rows, key=lambda r: r.line_no) if r.file_name.endswith(name)]
+           for name in ("large.csv", "small.csv")}
+    assert got == {"large.csv": lines, "small.csv": ["only", "", "three"]}
+    assert sorted(r.line_no for r in rows if r.file_name.endswith("large.csv")) == list(range(1, 5001))
