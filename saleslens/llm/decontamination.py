@@ -6,11 +6,16 @@ hashed and joined.  Where a document and an item line up, the values in their
 slots are compared.  Runs with the item's own values are copies.  In the others,
 a re-parameterised question replaces each value by the same other value
 throughout a series of neighbouring runs, a chance match does not.
+
+Names are told by their capital letters, so a copy in another letter case can
+have another template.  The item's own words are therefore also searched for in
+lower case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +29,8 @@ UNITS = ["mm", "cm", "m", "km", "g", "kg", "mg", "ml", "l", "s", "min", "h", "ho
          "kilometers", "grams", "kilograms", "liters", "degrees"]
 
 # A word or number with the end of the sentence before it, if there is one.
-_TOKEN = r"(?:[.!?:\n][^\p{L}\p{N}]*)?(?:\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+)"
+_WORD = r"(?:\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+)"
+_TOKEN = r"(?:[.!?:\n][^\p{L}\p{N}]*)?" + _WORD
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 
 
@@ -44,6 +50,11 @@ def _template(tokens: Column) -> Column:
                        .when(t.rlike(r"^\p{L}"), F.lower(t)).otherwise(_bare(t)))
 
 
+def _words(text: Column) -> Column:
+    """All words and numbers in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+
+
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, not again for each element that ``body`` looks at."""
     return F.transform(F.array(value), body)[0]
@@ -63,20 +74,36 @@ def _tells(template: Column, window: int, min_words: int) -> Column:
         lambda i: F.size(F.array_except(F.slice(t, i, window), slots)) >= min_words)).otherwise(F.array().cast("array<boolean>")))
 
 
+def _literal_copies(docs: DataFrame, items: DataFrame, window: int, min_words: int, bound: bool) -> DataFrame:
+    """Documents that hold ``window`` words of an item in a row, in any letter case.
+
+    Runs with fewer than ``min_words`` different words, numbers not counted, identify nothing.
+    """
+    def telling(words: Column, at: Column) -> Column:
+        return F.size(F.array_distinct(F.filter(F.slice(words, at + 1, window), lambda w: w.rlike(r"^\p{L}")))) >= min_words
+
+    asked = items.select("item_id", _words(F.col("text")).alias("asked"))
+    sought = (asked.select("item_id", "asked", F.posexplode(_windows(F.col("asked"), window)).alias("item_at", "run"))
+              .where(telling(F.col("asked"), F.col("item_at"))).select("item_id", "item_at", "run"))
+    runs = docs.select("doc_id", F.posexplode(_windows(_words(F.col("text")), window)).alias("at", "run"))
+    return (runs.join(F.broadcast(sought) if bound else sought, "run")
+            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.count("*").alias("n_windows"), F.min("at").alias("start"),
+                 (F.max("at") - F.min("at") + window).alias("words"), F.lit(False).alias("reparameterised"))
+            .drop("shift"))
+
+
 def _whole_copies(docs: DataFrame, items: DataFrame, window: int, bound: bool) -> DataFrame | None:
     """Documents that hold all words and numbers of an item in a row, or None if there is nothing to look for.
 
     Documents are found by the hash of the item's first ``window`` words, or of all if it has fewer.
     """
-    def words(text: str) -> Column:
-        return F.transform(_tokens(F.col(text)), _bare)
-
-    asked = items.select("item_id", words("text").alias("asked")).where(F.size("asked") > 0).distinct()
+    asked = items.select("item_id", _words(F.col("text")).alias("asked")).where(F.size("asked") > 0).distinct()
     lengths = [r.n for r in asked.select(F.least(F.size("asked"), F.lit(window)).alias("n")).distinct().collect()]
     if not lengths:
         return None
     opening = asked.select("item_id", "asked", F.xxhash64(F.slice("asked", 1, window)).alias("run"))
-    runs = docs.select("doc_id", F.explode(_once(words("text"), lambda t: F.array_distinct(F.flatten(F.array(*[
+    runs = docs.select("doc_id", F.explode(_once(_words(F.col("text")), lambda t: F.array_distinct(F.flatten(F.array(*[
         F.coalesce(_windows(t, n), F.array().cast("array<bigint>")) for n in lengths]))))).alias("run"))
     found = runs.join(F.broadcast(opening) if bound else opening, "run").select("doc_id", "item_id", "asked").distinct()
 
@@ -86,7 +113,7 @@ def _whole_copies(docs: DataFrame, items: DataFrame, window: int, bound: bool) -
             lambda i: F.slice(found, i, F.size("asked")) == F.col("asked")))
 
     return (found.join(docs.select("doc_id", "text"), "doc_id")
-            .select("doc_id", "item_id", F.size("asked").alias("words"), _once(words("text"), places).alias("places"))
+            .select("doc_id", "item_id", F.size("asked").alias("words"), _once(_words(F.col("text")), places).alias("places"))
             .where(F.size("places") > 0)
             .select("doc_id", "item_id", F.size("places").cast("long").alias("n_windows"), (F.col("places")[0] - 1).alias("start"),
                     "words", F.lit(False).alias("reparameterised")))
@@ -102,7 +129,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
     values differ). Runs with fewer than ``min_words`` different plain words
     identify nothing. Items without any other run, such as short questions, are
     found where all their words and numbers stand in a row, and each such place
-    counts as one run. Null ids and texts match nothing.
+    counts as one run. Copies are found in any letter case. Null ids and texts
+    match nothing.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = items.select("item_id", "text").where("item_id is not null and text is not null").dropDuplicates()
@@ -151,10 +179,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 8, min_words: in
              .agg(F.sum("n_windows").alias("n_windows"), (F.min("first") + F.col("shift")).alias("start"),
                   (F.max("last") - F.min("first") + window).alias("words"), F.max("changed").alias("reparameterised"))
              .drop("shift"))
-    copies = _whole_copies(docs, items.where(~F.exists("tells", lambda t: t)), window, bound)
-    return ((leaks if copies is None else leaks.unionByName(copies)).groupBy("doc_id", "item_id")
-            .agg(F.sum("n_windows").alias("n_windows"), F.min("start").alias("start"), F.max("words").alias("words"),
-                 F.max("reparameterised").alias("reparameterised")))
+    ways = [leaks, _literal_copies(docs, items, window, min_words, bound),
+            _whole_copies(docs, items.where(~F.exists("tells", lambda t: t)), window, bound)]
+    # A run can be found in several ways; each way counts it once.
+    counted = [way.withColumn("way", F.lit(i)) for i, way in enumerate(ways) if way is not None]
+    facts = [F.min("start").alias("start"), F.max("words").alias("words"),
+             F.max("reparameterised").alias("reparameterised")]
+    return (reduce(DataFrame.unionByName, counted)
+            .groupBy("doc_id", "item_id", "way").agg(F.sum("n_windows").alias("n_windows"), *facts)
+            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), *facts))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

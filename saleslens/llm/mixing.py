@@ -25,6 +25,7 @@ from saleslens.llm.tables import read_table, stored
 # Neighbouring Fibonacci numbers: their ratio is the golden section, and products of both fit in 64 bits.
 STEP, PERIOD = 1_134_903_170, 1_836_311_903
 SLOTS_IN_PART = 1 << 16
+BROADCAST_SOURCES = 100_000   # up to which a table with one row for each source goes to every task
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_WITH_SPACE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"
 
@@ -40,6 +41,11 @@ def _origin() -> Column:
     return F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), F.col("source")))
 
 
+def with_sources(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Join facts of ``count`` sources to ``rows`` without sending a large source's rows to one task."""
+    return rows.join(F.broadcast(sources) if count <= BROADCAST_SOURCES else sources, "origin")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                    repeats: int = 2) -> DataFrame:
     """Words that each source gives to a mix of ``share`` times all words.
@@ -120,8 +126,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share:
     holding = ("if({0} < longer * (short + 1), {0} div (short + 1), "
                "longer + ({0} - longer * (short + 1)) div greatest(short, 1L))")
     begin = "{0} * short + least({0}, longer)"
-    pieces = (total_before(documents.where("size > 0"), "origin", "block", order, "size", "before")
-              .join(blocks, "origin")
+    placed = total_before(documents.where("size > 0"), "origin", "block", order, "size", "before")
+    pieces = (with_sources(placed, blocks, sources.count())
               .withColumn("turn", F.expr("explode(sequence(0L, (words - 1) div source_size))"))
               .withColumn("low", F.expr("turn * source_size + before"))
               .withColumn("high", F.expr("least(low + size, words)"))
@@ -150,5 +156,5 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, repeats counted, with its source's size and target."""
     mix = mix_documents(read_table(spark, data_dir, "documents"))
     taken = mix.pieces.groupBy("row").agg(F.sum("length").alias("taken"))
-    return (mix.documents.join(taken, "row", "left").join(mix.sources.drop("source"), "origin")
+    return (with_sources(mix.documents.join(taken, "row", "left"), mix.sources.drop("source"), mix.sources.count())
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))

@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 from saleslens.llm.tables import read_table
 from saleslens.llm.words import text_slices
 
-MEMORY_PIECES = 600_000
+MEMORY_BYTES = 256 << 20           # up to which a task remembers pieces of text with their ids
+PIECE_BYTES, CHAR_BYTES = 200, 20  # what a piece takes, and each of its characters with its ids
 JOINED_PIECES = 2000
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -37,7 +38,7 @@ def _latin_pattern(pattern: str) -> re.Pattern[str]:
 
 
 class PieceIds(dict):
-    """Maps a piece of text to its ids as little-endian 32-bit integers, remembering up to ``MEMORY_PIECES``.
+    """Maps a piece of text to its ids as little-endian 32-bit integers, remembering up to ``MEMORY_BYTES``.
 
     The vocabulary must be of the kind that folds case, drops white space and
     marks the end of each piece of a word, so that a text's ids are those of
@@ -47,6 +48,7 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self._held = 0
         spec = json.loads(tokenizer_json)
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix = spec["model"].get("end_of_word_suffix")
@@ -88,9 +90,11 @@ class PieceIds(dict):
     def texts(self, texts: list[str]) -> list[bytes]:
         cut = list(map(self._cut, texts))
         new = list(filterfalse(self.__contains__, set().union(*cut)))
-        if len(self) + len(new) > MEMORY_PIECES:
+        self._held += PIECE_BYTES * len(new) + CHAR_BYTES * sum(map(len, new))
+        if self._held > MEMORY_BYTES:
             self.clear()
             new = list(set().union(*cut))
+            self._held = PIECE_BYTES * len(new) + CHAR_BYTES * sum(map(len, new))
         whole = list(filter(self._uncommon, new))
         self.update(zip(whole, self._encode(whole)))
         new = list(filterfalse(self.__contains__, new)) if whole else new

@@ -1,3 +1,5 @@
+import random
+
 from saleslens.llm.decontamination import find_leaks
 
 QUESTION = ("Anna buys 12 apples for 3 dollars each and sells the 12 apples to her neighbour Ben. "
@@ -29,6 +31,30 @@ def test_verbatim_passages_are_found_beside_a_changed_value(spark, documents):
     assert found[0, 1].start == 0 and found[1, 1].reparameterised
 
 
+def test_copies_in_another_letter_case_are_found(spark, documents):
+    names = ("When Anna Berg met Carl Dorn in Essen, Fritz Gruber and Hanna Imhof had left for Jena with Karl Lang, "
+             "so who stayed with Maria Nolte in Essen on that day of the fair?")
+    cases = [names.lower(), names.upper(), names.title(), QUESTION.upper(), QUESTION.title(), QUESTION.swapcase()]
+    other = "when dora berg met emil dorn in bonn, hugo gruber and ida imhof had gone to ulm"
+    found = leaks(spark, documents, [*cases, other], [(1, names), (2, QUESTION)])
+    assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2), (5, 2)}
+
+
+def test_exact_passages_match_brute_force(spark, documents):
+    """Made-up texts of few words: a document leaks when it shares a run of eight words, five of them different."""
+    rng = random.Random(4)
+    words = "one two six ten red blue Anna Ben".split()
+    items = [(i, " ".join(rng.choices(words, k=14))) for i in range(30)]
+    texts = [" ".join(rng.choices(words, k=5) + rng.choice(items)[1].split()[:rng.choice([6, 8, 11])]) for _ in range(150)]
+
+    def runs(text):
+        own = text.lower().split()
+        return {tuple(own[i:i + 8]) for i in range(len(own) - 7) if len(set(own[i:i + 8])) >= 5}
+
+    want = {(d, i) for d, t in enumerate(texts) for i, item in items if runs(t) & runs(item)}
+    assert want <= set(leaks(spark, documents, texts, items))
+
+
 def test_part_of_an_item_is_found(spark, documents):
     half = " ".join(OTHER.split()[4:14])
     assert set(leaks(spark, documents, [f"x y {half} z", " ".join(OTHER.split()[:6])])) == {(0, 2)}

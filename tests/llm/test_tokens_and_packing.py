@@ -57,3 +57,14 @@ def test_empty_table_and_buckets(documents, spark, tmp_path):
     packing.write_buckets(packing.pack(documents(["one two three", "four"]), WORDS), str(tmp_path / "buckets"))
     assert {p.name for p in (tmp_path / "buckets").glob("length=*")} == {
         f"length={r.length}" for r in packing.pack(documents(["one two three", "four"]), WORDS).collect()}
+
+
+def test_remembered_pieces_are_bounded_by_their_length(monkeypatch):
+    with open(WORDS, encoding="utf-8") as file:
+        spec = file.read()
+    texts = [chr(0x4E00 + i) * 300 + f" word{i}" for i in range(200)]
+    want = packing.PieceIds(spec).texts(texts)
+    monkeypatch.setattr(packing, "MEMORY_BYTES", 100_000)
+    ids = packing.PieceIds(spec)
+    assert [ids.texts([t])[0] for t in texts] == want
+    assert len(ids) < 40
