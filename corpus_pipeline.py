@@ -4,6 +4,11 @@
 and returns the documents it keeps, with their columns; the last returns
 training sequences. ``run`` applies them to the ``documents`` of a folder and
 writes every step's result, so a later step never repeats an earlier one.
+
+Every row is a document of its own, whatever its ``doc_id``: ids may repeat or
+be null. Columns beside ``doc_id`` and ``text`` pass through unchanged, whatever
+their names, but for ``n_chars``, which follows the text. A null text counts as
+empty; rows without words are never copies of each other.
 """
 
 from __future__ import annotations
@@ -23,31 +28,48 @@ from saleslens.llm.toxicity import fit_scorer, labelled_documents, score_toxicit
 TOXIC_SCORE = 0.3
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """``text`` under a key of its own for each row, named ``doc_id``, with all other columns put aside in ``row``.
+
+    Keys are places in the stored table, so they stay the same however often it is read.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("doc_id"), "text",
+                       F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _documents(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that score below ``TOXIC_SCORE``."""
     scorer = fit_scorer(labelled_documents(docs, read_table(spark, data_dir, "labels")))
-    return (score_toxicity(docs, scorer).where(F.col("toxicity.score") < TOXIC_SCORE).select(*docs.columns))
+    return _documents(score_toxicity(_rows(docs), scorer).where(F.col("toxicity.score") < TOXIC_SCORE), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep every document, without the lines that three or more share."""
-    kept = drop_lines(docs, kept_line_bitmaps(docs))
+    rows = _rows(docs)
+    kept = drop_lines(rows, kept_line_bitmaps(rows))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long"))
-                               .otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("row", F.when(F.col("n_dropped") > 0, F.col("row").withField("n_chars", length))
+                               .otherwise(F.col("row")))
+    return _documents(kept, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal or nearly equal texts."""
-    copies = near_duplicate_groups(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of equal or nearly equal texts, in the order of the table."""
+    rows = _rows(docs)
+    copies = near_duplicate_groups(rows).where("doc_id != group_id").select("doc_id")
+    return _documents(rows.join(copies, "doc_id", "left_anti"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that hold no passage of a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _rows(docs)
+    leaks = find_leaks(rows, read_table(spark, data_dir, "benchmark")).select("doc_id")
+    return _documents(rows.join(leaks, "doc_id", "left_anti"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
