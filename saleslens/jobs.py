@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import calendar as cal
-from .operators import (approx, baskets, clean, features, forecast, insights, labels, model, profile, promotions, reports,
-                        sequence, targets, trends)
-from .plans import dashboard, export, file_load, merge, prepare, refresh
+from .operators import (approx, baskets, clean, features, forecast, insights, labels, model, profile, promotions, quality,
+                        reports, segments, sequence, targets, trends)
+from .plans import dashboard, export, file_load, merge, prepare, refresh, restated
 from .plans import requests as requests_plan
 from .session import checkpoint_dir
 from .sources import csv_drops, report_store, tables
@@ -410,6 +410,21 @@ def promotion_attribution(spark, data_dir):
     return promotions.promotion_attribution(dedup_lines(spark, data_dir))
 
 
+def audit_sales_lines(spark, data_dir):
+    """Sales lines that contradict themselves or each other, by rule and transaction."""
+    return quality.audit_sales_lines(dedup_lines(spark, data_dir))
+
+
+def unexplained_returns(spark, data_dir):
+    """Returns of each category, product and store next to what its deliveries explain."""
+    return quality.unexplained_returns(lines(spark, data_dir, DAYS))
+
+
+def customer_segment_history(spark, data_dir):
+    """The periods that each customer spent in a segment."""
+    return segments.customer_segment_history(sequenced_lines(spark, data_dir))
+
+
 # -- dashboard requests -----------------------------------------------------------------
 
 def _requests(spark, data_dir):
@@ -511,6 +526,12 @@ def correction_audit(spark, data_dir):
     return merge.correction_audit(raw_lines(spark, data_dir), _loaded(spark, data_dir))
 
 
+def restated_months(spark, data_dir):
+    """Each month's figures as known in that month and in every later one."""
+    return restated.restated_months(raw_lines(spark, data_dir), _loaded(spark, data_dir),
+                                    tables.read_order_files(spark, data_dir))
+
+
 def late_arrival_profile(spark, data_dir):
     """How late each feed's lines arrive, by lateness band."""
     return insights.late_arrival_profile(_loaded(spark, data_dir))
