@@ -1,19 +1,24 @@
 """Fingerprint documents with a Merkle tree over their sections and paragraphs.
 
 Sections are separated by blank lines, paragraphs by line ends, and a
-paragraph is cut into leaves of up to 64 characters, the first ones shorter.
-Every node's digest covers its children's, so equal roots mean equal texts,
-and where two trees differ only the differing branches need a look.
-
-A fingerprint is written as the root's digest followed by shortened leaf
-digests: ``root:leaves.leaves/leaves``, with ``/`` between sections and ``.``
-between paragraphs.
+paragraph is cut into leaves.  Its first leaves have fixed lengths, so that short
+texts have several; the others end where a word ends in certain letters, so that
+words put in or taken out change the leaves around them and no more.  Every
+node's digest covers its children's, so equal roots mean equal texts, and a
+search for the differences goes down only where two trees differ.
+
+A fingerprint is written as the root's digest followed by its sections,
+``root:section/section``.  A section is its shortened digest and its paragraphs,
+``digest=paragraph.paragraph``, and a paragraph is its own and its leaves,
+``digest-leaves``.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +27,10 @@ from pyspark.sql import functions as F
 
 from saleslens.llm.tables import read_table
 
-LEAF_CHARS, FIRST_CUTS = 64, (8, 16, 32)
-LEAF_DIGITS = 6
+FIRST_CUTS = (8, 16, 32)
+# The end of a leaf: a space after one of six letters, which end about every fifth word, or 128 characters.
+_LEAF = re.compile(r"(?s).{1,128}?(?:(?<=[dhlptx]) |\Z)|.{128}")
+LEAF_DIGITS, NODE_DIGITS = 6, 8
 
 
 def _digest(data: bytes) -> bytes:
@@ -34,21 +41,34 @@ def fingerprint(text: str) -> str:
     """The fingerprint of a whole text."""
     sections, shown = [], []
     for section in text.split("\n\n"):
-        paragraphs, leaves_shown = [], []
+        paragraphs, below = [], []
         for paragraph in section.split("\n"):
-            size = len(paragraph)
-            cuts = [0, *[c for c in FIRST_CUTS if c < size], *range(LEAF_CHARS, size, LEAF_CHARS), size]
-            leaves = [_digest(paragraph[a:b].encode()) for a, b in zip(cuts, cuts[1:])]
+            size, last = len(paragraph), FIRST_CUTS[-1]
+            cuts = [0, *[c for c in FIRST_CUTS if c < size], min(size, last)]
+            parts = [paragraph[a:b] for a, b in zip(cuts, cuts[1:]) if a < b or not size]
+            leaves = [_digest(part.encode()) for part in parts + _LEAF.findall(paragraph, last)]
             paragraphs.append(_digest(b"".join(leaves)))
-            leaves_shown.append("".join([x[:LEAF_DIGITS // 2].hex() for x in leaves]))
+            below.append(f"{_short(paragraphs[-1])}-{''.join([x[:LEAF_DIGITS // 2].hex() for x in leaves])}")
         sections.append(_digest(b"".join(paragraphs)))
-        shown.append(".".join(leaves_shown))
+        shown.append(f"{_short(sections[-1])}={'.'.join(below)}")
     return f"{_digest(b''.join(sections)).hex()}:{'/'.join(shown)}"
 
 
+def _short(digest: bytes) -> str:
+    return digest[:NODE_DIGITS // 2].hex()
+
+
+def _branches(mark: str) -> list[tuple[str, str]]:
+    """Digest and content of each section of a fingerprint."""
+    return [tuple(section.split("=")) for section in mark.partition(":")[2].split("/")]
+
+
 def _leaves(mark: str) -> set[str]:
-    return {paragraph[i:i + LEAF_DIGITS] for paragraph in mark.partition(":")[2].replace("/", ".").split(".")
-            for i in range(0, len(paragraph), LEAF_DIGITS)}
+    found = set()
+    for _, section in _branches(mark):
+        for paragraph in section.split("."):
+            found.update([paragraph[i:i + LEAF_DIGITS] for i in range(NODE_DIGITS + 1, len(paragraph), LEAF_DIGITS)])
+    return found
 
 
 def _share(a: set[str], b: set[str]) -> float:
@@ -61,14 +81,17 @@ def likeness(a: str, b: str) -> float:
 
 
 def differing_branches(a: str, b: str) -> list[tuple[int, int]]:
-    """Section and paragraph numbers (from 0) at which two fingerprinted texts differ."""
-    if a == b:
+    """Section and paragraph numbers (from 0) at which two fingerprinted texts differ.
+
+    Sections with equal digests are passed over, whatever they hold.
+    """
+    if a.partition(":")[0] == b.partition(":")[0]:
         return []
-    trees = [[s.split(".") for s in mark.partition(":")[2].split("/")] for mark in (a, b)]
     found = []
-    for i in range(max(map(len, trees))):
-        mine, other = (tree[i] if i < len(tree) else [] for tree in trees)
-        found += [(i, j) for j in range(max(len(mine), len(other))) if mine[j:j + 1] != other[j:j + 1]]
+    for i, (mine, other) in enumerate(zip_longest(_branches(a), _branches(b), fillvalue=("", ""))):
+        if mine[0] != other[0]:
+            sides = ([p[:NODE_DIGITS] for p in content.split(".") if p] for _, content in (mine, other))
+            found += [(i, j) for j, (p, q) in enumerate(zip_longest(*sides)) if p != q]
     return found
 
 

@@ -40,3 +40,23 @@ def test_differing_branches_locate_an_edit():
     assert differing_branches(fingerprint(text), fingerprint(text)) == []
     assert 0.5 < likeness(fingerprint(text), fingerprint(edited)) < 1
     assert fingerprint("a b") != fingerprint("a  b") != fingerprint("a\n b")
+
+
+def test_search_goes_down_only_where_digests_differ():
+    texts = [f"First one\n{word} two\n\nSecond part\nwith more" for word in ("old", "new")]
+    old, new = map(fingerprint, texts)
+    # A made-up fingerprint whose second section has other leaves under the same digest: nobody looks at them.
+    head, _, tail = new.rpartition("-")
+    assert differing_branches(old, f"{head}-{'0' * len(tail)}") == [(0, 1)]
+    assert differing_branches(old, fingerprint(texts[0] + "\n\nThird part\nhere")) == [(2, 0), (2, 1)]
+
+
+def test_inserted_words_leave_most_leaves_alone():
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklmnoprstu", k=rng.randint(2, 9))) for _ in range(2000)]
+    mark = fingerprint(" ".join(words))
+    for place in (0, 700, 1999):
+        changed = " ".join([*words[:place], "X", *words[place:]])
+        assert 0.95 < likeness(mark, fingerprint(changed)) < 1
+    assert likeness(mark, fingerprint(" ".join(reversed(words)))) < 0.1
+    assert likeness(fingerprint("x" * 5000), fingerprint("x" * 5000 + "y")) > 0.5
