@@ -19,6 +19,7 @@ from .operators import (approx, baskets, clean, features, forecast, insights, la
                         reports, segments, sequence, targets, trends)
 from .plans import dashboard, export, file_load, merge, prepare, refresh, restated
 from .plans import requests as requests_plan
+from .schema import ORDER_LINE_COLUMNS
 from .session import checkpoint_dir
 from .sources import csv_drops, report_store, tables
 
@@ -587,6 +588,15 @@ def incremental_clean_refresh(spark, data_dir, increments: int = 2):
     return refresher.clean().drop("_bucket")
 
 
+def repair_quarantined_lines(spark, data_dir):
+    """Load the drops, then recover rejected lines whose values can be read in only one way."""
+    work = _work_dir(spark, "file-load")
+    order_files = tables.read_order_files(spark, data_dir)
+    file_load.load_files(spark, order_files, work, files_per_commit=5000)
+    file_load.repair_quarantine(spark, order_files, work)
+    return file_load.repaired_table(spark, work).select("file_name", "line_no", "received_at", *ORDER_LINE_COLUMNS)
+
+
 def refresh_dashboard(spark, data_dir, buckets: int = 16):
     """Merge the drops into the stored line tables and publish every report computed from them.
 
