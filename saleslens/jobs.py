@@ -371,7 +371,8 @@ def customer_cohort_retention(spark, data_dir):
 
 def filter_domains(spark, data_dir):
     """The months, categories and channels the dashboard filters offer."""
-    return trends.filter_domains(lines(spark, data_dir))
+    raw = raw_lines(spark, data_dir).withColumn("Year_Month", cal.year_month())  # repeated lines offer nothing new
+    return trends.filter_domains(clean.title_case_labels(raw))
 
 
 def trailing_months(spark, data_dir):

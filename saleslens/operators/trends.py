@@ -99,10 +99,9 @@ def month_domain(df: DataFrame) -> DataFrame:
 
 def filter_domains(df: DataFrame) -> DataFrame:
     """Values offered by the dashboard filters, each numbered in code-point order."""
-    months = df.select(F.lit("month").alias("dimension"), F.col("Year_Month").alias("value"))
-    cats = df.select(F.lit("category").alias("dimension"), F.col("Product_Category").alias("value"))
-    chans = df.select(F.lit("channel").alias("dimension"), F.col("Sales_Channel").alias("value"))
-    values = months.unionByName(cats).unionByName(chans).filter(F.col("value").isNotNull()).distinct()
+    columns = {"month": "Year_Month", "category": "Product_Category", "channel": "Sales_Channel"}
+    offered = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value")) for d, c in columns.items()]))
+    values = df.select(*columns.values()).distinct().select(offered).filter(F.col("value").isNotNull()).distinct()
     return values.select("dimension", "value", F.row_number().over(
         Window.partitionBy("dimension").orderBy("value")).cast("int").alias("position")
     ).orderBy("dimension", "position")
