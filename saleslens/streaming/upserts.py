@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import repeats
 from ..plans import merge
 from ..schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 from ..sources import csv_drops, tables
@@ -47,6 +48,19 @@ def latest_versions(versions: DataFrame) -> DataFrame:
                          ).select(*VERSIONS.names)
 
 
+def replace_older(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """``base``, which has one version per ID, with those of ``changes`` that are later.
+
+    Only IDs and arrivals of ``base`` are compared; its rows are then filtered
+    by ID, so the table is neither sorted nor aggregated.
+    """
+    held = base.select(F.col(ID).alias("_held_id"), F.struct(*ARRIVAL).alias("_held"))
+    same = F.col(ID).eqNullSafe(F.col("_held_id"))
+    later = F.col("_held").isNull() | (F.struct(*ARRIVAL) > F.col("_held"))
+    new = latest_versions(changes).join(held, same, "left").filter(later).select(*VERSIONS.names)
+    return repeats.without_ids(base, new.select(ID), ID).unionByName(new)
+
+
 class MergedLines:
     """The merged line table under ``work_dir``, kept current by ``process_batch``."""
 
@@ -95,7 +109,7 @@ class MergedLines:
         base = self.spark.read.schema(VERSIONS).parquet(now.base)
         if not now.changes:
             return base
-        return latest_versions(base.unionByName(self.spark.read.schema(VERSIONS).parquet(*now.changes)))
+        return replace_older(base, self.spark.read.schema(VERSIONS).parquet(*now.changes))
 
     def lines(self) -> DataFrame:
         """The merged line table: the 36 sales columns and ``source_file``."""
