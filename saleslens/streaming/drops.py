@@ -175,10 +175,12 @@ class DropStream:
         return df.drop("batch") if df is not None else None
 
 
-def drop_source(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """Stream of drop lines from a landing folder of Parquet files, oldest first."""
-    return (spark.readStream.schema(ORDER_FILE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+def drop_source(spark: SparkSession, landing: str, files_per_batch: int | None = 8) -> DataFrame:
+    """Stream of drop lines from a landing folder of Parquet files, oldest first; all new ones at once with ``None``."""
+    source = spark.readStream.schema(ORDER_FILE_SCHEMA)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    return source.parquet(landing)
 
 
 def monthly_revenue(accepted: DataFrame, late: DataFrame | None) -> DataFrame:
