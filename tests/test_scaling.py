@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from saleslens.operators import clean, repeats
@@ -27,6 +28,26 @@ def drop_files(spark, files, lines=1):
     return spark.createDataFrame(rows, ORDER_FILE_SCHEMA)
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Every table counts as too large to be sent to all tasks, unless its rows were counted."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def sorted_joins(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_lines_of_a_large_table_stay_in_place_when_repeats_are_dropped(spark, large_tables):
+    found = clean.drop_duplicate_rows(sales_lines(spark, ["a", "b", None, "a", None]))
+    assert sorted_joins(found) == 0
+    assert sorted(r.Transaction_ID or "" for r in found.collect()) == ["", "a", "b"]
+
+
 def test_rows_that_occur_once_are_not_moved_to_find_repeats(spark):
     lines = sales_lines(spark, ["a", "b", None, "a", None, "c"]).coalesce(1)
     once, again = repeats.split_repeated(lines, F.col("Transaction_ID"))
