@@ -100,3 +100,9 @@ def test_merging_keeps_one_row_per_id(spark):
     merged = merge.upsert(sales_lines(spark, ["T0-0", "x", "x"]), loaded)
     assert sorted((r.Transaction_ID, r.source_file) for r in merged.select("Transaction_ID", "source_file").collect()
                   ) == [("T0-0", "f000"), ("T1-0", "f001"), ("x", None)]
+
+
+def test_lines_of_a_large_table_stay_in_place_when_drops_are_merged(spark, large_tables):
+    merged = merge.upsert(sales_lines(spark, ["T0-0", "x", "x"]), csv_drops.ingest(drop_files(spark, 2)))
+    assert sorted_joins(merged) == 0
+    assert merged.count() == 3
