@@ -106,3 +106,9 @@ def test_lines_of_a_large_table_stay_in_place_when_drops_are_merged(spark, large
     merged = merge.upsert(sales_lines(spark, ["T0-0", "x", "x"]), csv_drops.ingest(drop_files(spark, 2)))
     assert sorted_joins(merged) == 0
     assert merged.count() == 3
+
+
+def test_lines_of_a_large_table_stay_in_place_to_find_their_first_version(spark, large_tables):
+    versions = merge.table_versions(sales_lines(spark, ["x", "y", "x", None, None]))
+    assert sorted_joins(versions) == 0
+    assert sorted(r.Transaction_ID or "" for r in versions.collect()) == ["", "x", "y"]
