@@ -112,3 +112,10 @@ def test_lines_of_a_large_table_stay_in_place_to_find_their_first_version(spark,
     versions = merge.table_versions(sales_lines(spark, ["x", "y", "x", None, None]))
     assert sorted_joins(versions) == 0
     assert sorted(r.Transaction_ID or "" for r in versions.collect()) == ["", "x", "y"]
+
+
+def test_drops_are_picked_without_sorting_all_lines(spark, large_tables):
+    files = drop_files(spark, 4)
+    picked = file_load.drops_of(files, file_load.file_inventory(files).where("load_seq > 2"))
+    assert sorted_joins(picked) == 0
+    assert sorted({r.file_name for r in picked.collect()}) == ["f002", "f003"]
