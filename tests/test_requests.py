@@ -153,3 +153,15 @@ def test_filter_values_lose_all_surrounding_white_space(spark):
                                      "start_month string, end_month string, category string, channel string")
     got = [(r.category, r.channel) for r in rq.validate_requests(df).orderBy("request_id").collect()]
     assert got == [("Garden", "Online"), (None, "a b")]
+
+
+def test_totals_of_windows_do_not_count_transactions(spark):
+    lines = spark.createDataFrame(
+        [("T1", "O1", "C1", "2024-01", "Toys", "Online", 5, 1), ("T2", "O1", "C1", "2024-02", "Toys", "Online", 7, 2)],
+        "Transaction_ID string, Order_ID string, Customer_ID string, Year_Month string, Product_Category string, "
+        "Sales_Channel string, Sales_Amount int, Profit int")
+    asked = spark.createDataFrame([(1, "kpis", "2024-02", "2024-02", None, None)],
+                                  "request_id long, dataset string, start_month string, end_month string, "
+                                  "category string, channel string")
+    found = rq.request_kpis_with_previous(lines.drop("Transaction_ID"), asked).first()
+    assert (found.total_revenue, found.total_orders, found.prev_total_revenue, found.prev_total_customers) == (7, 1, 5, 1)
