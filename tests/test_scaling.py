@@ -42,6 +42,46 @@ def sorted_joins(df):
     return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
 
 
+def moved_rows(df):
+    """Rows that a query sends from task to task, with what it returns."""
+    found = df.collect()
+
+    def moved(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return moved(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return moved(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(moved(node.children().apply(i)) for i in range(node.children().size()))
+
+    return moved(df._jdf.queryExecution().executedPlan()), found
+
+
+@pytest.fixture
+def table_and_drop(spark):
+    """100 lines of a table and 100 parsed ones of a drop, which replaces the last line of the table."""
+    sold = F.lit(datetime.date(2024, 1, 1)).alias("Order_Date")
+    lines = sales_lines(spark, [f"x{i}" for i in range(99)] + ["T0-0"]).withColumn("Order_Date", sold).coalesce(2)
+    loaded = csv_drops.ingest(drop_files(spark, 1, lines=100)).withColumn("Order_Date", sold).coalesce(2).cache()
+    yield lines, loaded
+    loaded.unpersist()
+
+
+def test_only_lines_with_several_versions_are_moved_when_drops_are_merged(table_and_drop):
+    moved, merged = moved_rows(merge.upsert(*table_and_drop))
+    assert moved <= 2
+    assert sorted((r.Transaction_ID, r.source_file) for r in merged) == sorted(
+        [(f"x{i}", None) for i in range(99)] + [(f"T0-{i}", "f000") for i in range(100)])
+
+
+def test_lines_without_an_id_are_kept_once_from_the_table_and_once_from_drops(spark):
+    loaded = csv_drops.ingest(drop_files(spark, 2, lines=2)).withColumn("Transaction_ID", F.lit(None).cast("string"))
+    merged = merge.upsert(sales_lines(spark, [None, None, "x"]), loaded)
+    assert sorted((r.Transaction_ID or "", r.source_file or "") for r in merged.collect()) == [
+        ("", ""), ("", "f001"), ("x", "")]
+
+
 def test_lines_of_a_large_table_stay_in_place_when_repeats_are_dropped(spark, large_tables):
     found = clean.drop_duplicate_rows(sales_lines(spark, ["a", "b", None, "a", None]))
     assert sorted_joins(found) == 0
