@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
 from ..functions.numeric import money, pct
+from ..schema import ORDER_LINE_COLUMNS
 from . import merge
 
 ID = "Transaction_ID"
+SOLD = ("Order_Date", "Sales_Amount", "Return_Flag")
 ALWAYS = 0  # month index from which the sales lines count
 
 
@@ -23,16 +25,23 @@ def restated_months(lines: DataFrame, loaded: DataFrame, files: DataFrame) -> Da
     A version of a transaction counts from the month it arrives until the month
     of the next version. Versions are turned into what they add and take away,
     summed by sale month and month of change; running totals over these few
-    rows give the figures of every month, so no line is repeated by month.
+    rows give the figures of every month, so no line is repeated by month. Only
+    versions of transactions that have several are moved to meet one another.
+    ``loaded`` is read three times, so it should be stored if it is costly to parse.
     ``files`` has the ``received_at`` of all drops; the last one ends the months shown.
     """
-    table = merge.table_versions(lines).select("_old.*").withColumn("since", F.lit(ALWAYS))
-    monthly = (loaded.withColumn("since", _month("received_at"))
-               .groupBy(ID, "since").agg(F.max(F.struct(
-                   "received_at", "file_name", "line_no", "Order_Date", "Sales_Amount", "Return_Flag")).alias("v"))
-               .select(ID, "since", "v.Order_Date", "v.Sales_Amount", "v.Return_Flag"))
-    versions = table.select(*monthly.columns).unionByName(monthly).withColumn(
+    def since_when(df: DataFrame, since: Column) -> DataFrame:
+        return df.select(ID, since.alias("since"), *SOLD)
+
+    (table, table_again), (files_once, files_again) = merge.split_versions(lines, loaded)
+    first = table_again.groupBy(ID).agg(F.min(F.struct(*ORDER_LINE_COLUMNS)).alias("v")).select("v.*")
+    monthly = (files_again.groupBy(ID, _month("received_at").alias("since"))
+               .agg(F.max(F.struct("received_at", "file_name", "line_no", *SOLD)).alias("v"))
+               .select(ID, "since", *[f"v.{c}" for c in SOLD]))
+    replaced = since_when(first, F.lit(ALWAYS)).unionByName(monthly).withColumn(
         "until", F.lead("since").over(Window.partitionBy(ID).orderBy("since")))
+    versions = (since_when(table, F.lit(ALWAYS)).unionByName(since_when(files_once, _month("received_at")))
+                .withColumn("until", F.lit(None).cast("int")).unionByName(replaced))
 
     def change(sign: int, at: str) -> Column:
         return F.struct(F.greatest(F.col(at), F.col("month")).alias("at"), F.lit(sign).alias("lines"),

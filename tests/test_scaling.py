@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslens.operators import clean, repeats
-from saleslens.plans import file_load, merge
+from saleslens.plans import file_load, merge, restated
 from saleslens.schema import ORDER_FILE_SCHEMA, ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 from saleslens.sources import csv_drops
 from saleslens.streaming import upserts
@@ -82,6 +82,12 @@ def test_lines_without_an_id_are_kept_once_from_the_table_and_once_from_drops(sp
         ("", ""), ("", "f001"), ("x", "")]
 
 
+def test_only_lines_with_several_versions_are_moved_to_restate_months(spark, table_and_drop):
+    moved, months = moved_rows(restated.restated_months(*table_and_drop, drop_files(spark, 1)))
+    assert moved < 50
+    assert [(r.Year_Month, r.as_of_month, r.lines) for r in months] == [("2024-01", "2024-01", 199)]
+
+
 def test_lines_of_a_large_table_stay_in_place_when_repeats_are_dropped(spark, large_tables):
     found = clean.drop_duplicate_rows(sales_lines(spark, ["a", "b", None, "a", None]))
     assert sorted_joins(found) == 0
